@@ -1,0 +1,203 @@
+"""End-to-end jobs: build, refresh and the scheduled daily run of the warehouse.
+
+A load derives the eight star tables from clean lines as a batch, removes the
+rows whose key is already stored (left anti join on the key column only) and
+appends the rest, dimensions before facts.  Each append is one Spark job whose
+files become visible when the job commits, and every append is keyed, so a
+load that stops anywhere is finished by running it again: keys that made it in
+are skipped, the rest are added, and no key is appended twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from retailstar.operators import audits, cleaning
+from retailstar.operators.dashboard import dashboard_series
+from retailstar.operators.keys import insert_if_absent
+from retailstar.operators.star import SOURCE_ORDER, first_lines, star_tables
+from retailstar.schema import TABLES, primary_key
+from retailstar.sources.csv import (
+    read_staged_csv,
+    read_staged_lines,
+    write_csv,
+    write_staged_csv,
+)
+from retailstar.sources.warehouse import Warehouse
+
+LOAD_STATS_SCHEMA = "table_name string, rows_before bigint, rows_added bigint, rows_after bigint"
+
+
+def load_batch(
+    wh: Warehouse,
+    lines: DataFrame,
+    order_by: Sequence[str | Column] = SOURCE_ORDER,
+    tables: Sequence[str] = TABLES,
+) -> list[tuple[str, int, int, int]]:
+    """Insert-if-absent load of the star tables derived from clean ``lines`` into ``wh``.
+
+    Returns ``(table, rows_before, rows_added, rows_after)`` per table.  The
+    first line of each order is computed once and kept (memory, spilling to
+    disk) for the three facts.
+    """
+    wh.create()
+    first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = star_tables(lines, first, order_by)
+        stats = []
+        for name in tables:
+            before = wh.count(name)
+            new = insert_if_absent(batch[name], wh.table(name), [primary_key(name)])
+            wh.append(name, new)
+            after = wh.count(name)
+            stats.append((name, before, after - before, after))
+        return stats
+    finally:
+        first.unpersist()
+
+
+def stats_frame(spark: SparkSession, stats: list[tuple[str, int, int, int]]) -> DataFrame:
+    return spark.createDataFrame(stats, LOAD_STATS_SCHEMA)
+
+
+def write_reports(typed: DataFrame, folder: str) -> None:
+    """Write the invalid-order-date and missing-region reports as Parquet under ``folder``."""
+    cleaning.invalid_order_dates(typed).write.mode("overwrite").parquet(f"{folder}/invalid_order_dates")
+    cleaning.invalid_regions(typed).write.mode("overwrite").parquet(f"{folder}/invalid_regions")
+
+
+def build_warehouse(
+    spark: SparkSession, raw: DataFrame, root: str, report_dir: str | None = None
+) -> DataFrame:
+    """Whole load from scratch: clean ``raw`` lines and write all eight tables under ``root``.
+
+    Returns ``table_name, row_count``.  ``root`` should be a new folder; an
+    existing warehouse there is only added to, never replaced.
+    """
+    if report_dir:
+        write_reports(cleaning.typed_lines(raw), report_dir)
+    wh = Warehouse(spark, root)
+    stats = load_batch(wh, cleaning.clean_lines(raw))
+    rows = [(name, after) for name, _, _, after in stats]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def refresh_warehouse(
+    spark: SparkSession, raw: DataFrame, wh: Warehouse, report_dir: str | None = None
+) -> DataFrame:
+    """Daily load into an existing warehouse: append only keys not yet stored, dimensions first.
+
+    Returns ``table_name, rows_before, rows_added, rows_after``.  Stored rows,
+    including duplicates and orphans, never change; corrections in the lines to
+    stored keys are ignored.
+    """
+    if report_dir:
+        write_reports(cleaning.typed_lines(raw), report_dir)
+    return stats_frame(spark, load_batch(wh, cleaning.clean_lines(raw)))
+
+
+def daily_etl_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, stage: str) -> DataFrame:
+    """The scheduled daily run: extract, transform and load, each staging its output under ``stage``.
+
+    * extract writes a UTF-8 CSV copy of the source lines;
+    * transform reads it, writes the invalid-date and invalid-region reports
+      and stages the clean lines as UTF-8 CSV;
+    * load reads the staged clean lines and refreshes the warehouse.
+
+    Each step overwrites its own output, so any step can be retried, and the
+    load is insert-if-absent, so rerunning the whole day adds no key twice.
+    Returns ``metric, value``.
+    """
+    extracted, transformed, reports = f"{stage}/extracted", f"{stage}/transformed", f"{stage}/reports"
+    columns = raw.drop("received_at").columns
+    write_csv(raw.select(*columns), extracted)
+
+    staged_raw = read_staged_lines(spark, extracted, columns)
+    typed = cleaning.typed_lines(staged_raw)
+    write_reports(typed, reports)
+    write_staged_csv(cleaning.clean_lines(staged_raw), transformed)
+
+    clean = read_staged_csv(spark, transformed)
+    stats = load_batch(wh, clean)
+
+    metrics = [
+        ("lines_read", spark.read.csv(extracted, header=True).count()),
+        ("invalid_order_dates", spark.read.parquet(f"{reports}/invalid_order_dates").count()),
+        ("invalid_regions", spark.read.parquet(f"{reports}/invalid_regions").count()),
+        ("clean_lines", clean.count()),
+    ] + [(f"added_{name}", added) for name, _, added, _ in stats]
+    return spark.createDataFrame(metrics, "metric string, value bigint")
+
+
+def file_summary(raw: DataFrame) -> DataFrame:
+    """Per source file: ``lines`` read and ``clean_lines`` kept by cleaning."""
+    return audits.rejection_summary_by_file(raw).select("src_file", "lines", "clean_lines")
+
+
+def ingest_new_files(
+    spark: SparkSession, raw: DataFrame, wh: Warehouse, ledger: str, max_files: int | None = None
+) -> int:
+    """Load the source files not yet recorded in the ``ledger`` table, in ascending file name.
+
+    ``max_files`` bounds one run to the next files in order (all when None).
+    The files are loaded together, which equals loading them one at a time in
+    order because a key takes its first line in file order either way.  The
+    ledger is appended only after the load has committed, so a run that stops
+    leaves its files unrecorded and the next run loads them again, adding only
+    the keys that are still missing.  Returns the number of files loaded.
+    """
+    summary_schema = "src_file string, lines bigint, clean_lines bigint"
+    spark.createDataFrame([], summary_schema).write.mode("ignore").parquet(ledger)
+    done = spark.read.schema(summary_schema).parquet(ledger).select("src_file")
+    pending = raw.select("src_file").distinct().join(done, "src_file", "left_anti")
+    if max_files is not None:
+        pending = pending.orderBy("src_file").limit(max_files)
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = pending.count()
+        if n == 0:
+            return 0
+        batch = raw.join(F.broadcast(pending) if max_files is not None else pending,
+                         "src_file", "left_semi")
+        load_batch(wh, cleaning.clean_lines(batch))
+        file_summary(batch).write.mode("append").parquet(ledger)
+        return n
+    finally:
+        pending.unpersist()
+
+
+def drop_day(src_file: str | Column = "src_file") -> Column:
+    """Drop day named in a file name ``drop_YYYY-MM-DD_NNN.csv``."""
+    c = F.col(src_file) if isinstance(src_file, str) else src_file
+    return F.try_to_date(F.regexp_extract(c, r"(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+
+
+def daily_load_replay(raw: DataFrame) -> DataFrame:
+    """Orders each drop day adds when the days are loaded one at a time into an empty warehouse.
+
+    Loading day by day in order, an order enters the facts on the day of its
+    first clean line, so the replay is computed in one pass: count first lines
+    per drop day, with zero for days whose files add nothing, and a running
+    total over days.  Columns: ``drop_day, new_orders, total_orders``.
+    """
+    first = first_lines(cleaning.clean_lines(raw))
+    added = first.groupBy(drop_day().alias("drop_day")).agg(F.count(F.lit(1)).alias("new_orders"))
+    days = raw.select(drop_day().alias("drop_day")).distinct()
+    per_day = days.join(added, "drop_day", "left").fillna(0, ["new_orders"])
+    # One row per drop day: the running total is a small single-partition window.
+    running = Window.orderBy("drop_day").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(
+        "drop_day",
+        F.col("new_orders").cast("bigint").alias("new_orders"),
+        F.sum("new_orders").over(running).cast("bigint").alias("total_orders"),
+    )
+
+
+def refreshed_dashboard(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> DataFrame:
+    """Refresh the warehouse with ``raw`` lines, then return the ten dashboard series over it."""
+    load_batch(wh, cleaning.clean_lines(raw))
+    return dashboard_series(wh.tables())
