@@ -130,8 +130,11 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     typed = typed_lines(raw)
     kept = fill_default(drop_incomplete(typed))
     out = derive_keys(kept)
-    cols = CLEAN_LINE_SCHEMA.fieldNames() + [c for c in keep if c in raw.columns]
-    return out.select(*cols)
+    cols = [
+        F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in CLEAN_LINE_SCHEMA.fields
+    ]
+    return out.select(*cols, *[c for c in keep if c in raw.columns])
 
 
 def with_rejection_reasons(typed: DataFrame) -> DataFrame:

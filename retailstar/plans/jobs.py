@@ -21,8 +21,19 @@ from retailstar.sources.warehouse import Warehouse, read_snapshot, read_table, r
 
 
 def order_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw order lines of a tables folder."""
-    return spark.read.parquet(f"{tables}/order_lines.parquet")
+    """The raw order lines of a tables folder, spread over all cores if the scan has too few splits."""
+    return spread(spark.read.parquet(f"{tables}/order_lines.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when its scan yields fewer partitions.
+
+    Cleaning is CPU-bound per row; a source with a single split would otherwise
+    be cleaned by one task.  Inputs with enough splits are left as they are, so
+    large scans add no shuffle.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
 def stored(spark: SparkSession, tables: str, *names: str) -> dict[str, DataFrame]:
@@ -190,7 +201,6 @@ def read_staged_csv(spark: SparkSession, tables: str) -> DataFrame:
 def append_warehouse_table(spark: SparkSession, tables: str) -> DataFrame:
     """Append the ship modes of the lines to a copy of the stored ship-mode table, without key checks."""
     wh = Warehouse(spark, f"{run_folder(spark, 'append')}/warehouse")
-    wh.create()
     wh.append("dim_shipmode", stored(spark, tables, "dim_shipmode")["dim_shipmode"])
     wh.append("dim_shipmode", star.dim_shipmode(_clean(spark, tables)))
     return wh.table("dim_shipmode")

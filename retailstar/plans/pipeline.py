@@ -40,24 +40,31 @@ def load_batch(
 ) -> list[tuple[str, int, int, int]]:
     """Insert-if-absent load of the star tables derived from clean ``lines`` into ``wh``.
 
-    Returns ``(table, rows_before, rows_added, rows_after)`` per table.  The
-    first line of each order is computed once and kept (memory, spilling to
-    disk) for the three facts.
+    Returns ``(table, rows_before, rows_added, rows_after)`` per table, in load
+    order (dimensions first).  The clean lines feed all eight tables and the
+    first line of each order feeds the three facts, so both are kept (memory,
+    spilling to disk) for the duration of the load; a lost block is recomputed
+    from the source.  A table that does not exist yet is created by its first
+    append, with no anti join against it.
     """
-    wh.create()
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         batch = star_tables(lines, first, order_by)
         stats = []
         for name in tables:
-            before = wh.count(name)
-            new = insert_if_absent(batch[name], wh.table(name), [primary_key(name)])
+            if wh.exists(name):
+                before = wh.count(name)
+                new = insert_if_absent(batch[name], wh.table(name), [primary_key(name)])
+            else:
+                before, new = 0, batch[name]
             wh.append(name, new)
             after = wh.count(name)
             stats.append((name, before, after - before, after))
         return stats
     finally:
         first.unpersist()
+        lines.unpersist()
 
 
 def stats_frame(spark: SparkSession, stats: list[tuple[str, int, int, int]]) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from retailstar.schema import TABLES, WAREHOUSE_SCHEMAS
@@ -72,11 +73,20 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists(self, name: str) -> bool:
+        """Whether the table has been created (its folder can be scanned)."""
+        try:
+            self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(self.path(name))
+        except AnalysisException:
+            return False
+        return True
+
     def create(self) -> None:
         """Create every table that does not exist yet, empty, with its schema."""
         for name in TABLES:
-            empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
-            empty.write.mode("ignore").parquet(self.path(name))
+            if not self.exists(name):
+                empty = self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name])
+                empty.write.mode("ignore").parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(self.path(name))
@@ -92,8 +102,7 @@ class Warehouse:
         return self.table(name).count()
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Create the warehouse and append a copy of existing tables to it (e.g. a stored snapshot)."""
-        self.create()
+        """Append a copy of existing tables (e.g. a stored snapshot); appending creates each table."""
         for name in TABLES:
             if name in tables:
                 self.append(name, tables[name])
