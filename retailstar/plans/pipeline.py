@@ -45,7 +45,8 @@ def load_batch(
     first line of each order feeds the three facts, so both are kept (memory,
     spilling to disk) for the duration of the load; a lost block is recomputed
     from the source.  A table that does not exist yet is created by its first
-    append, with no anti join against it.
+    append, with no anti join against it; for an existing table the new rows
+    are counted once and appended only if there are any.  One writer at a time.
     """
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
@@ -56,11 +57,15 @@ def load_batch(
             if wh.exists(name):
                 before = wh.count(name)
                 new = insert_if_absent(batch[name], wh.table(name), [primary_key(name)])
+                new = new.persist(StorageLevel.MEMORY_AND_DISK)
+                added = new.count()
+                if added:
+                    wh.append(name, new)
+                new.unpersist()
             else:
-                before, new = 0, batch[name]
-            wh.append(name, new)
-            after = wh.count(name)
-            stats.append((name, before, after - before, after))
+                wh.append(name, batch[name])
+                before, added = 0, wh.count(name)
+            stats.append((name, before, added, before + added))
         return stats
     finally:
         first.unpersist()
