@@ -39,6 +39,17 @@ def parse_mdy_date(c: str | Column) -> Column:
     return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
+def as_date(c: str | Column) -> Column:
+    """Timestamp or date cut to a calendar date, NULL kept."""
+    return col(c).cast("date")
+
+
+def in_date_range(d: str | Column, first_year: int, last_year: int) -> Column:
+    """The date when its year lies in ``[first_year, last_year]``, else NULL."""
+    d = col(d)
+    return F.when(F.year(d).between(first_year, last_year), d)
+
+
 def parse_iso_date(c: str | Column) -> Column:
     """Calendar day named by ``yyyy-MM-dd`` text, else NULL."""
     c = col(c)

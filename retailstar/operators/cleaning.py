@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.functions.columns import (
+    in_date_range,
     null_if_missing,
     parse_decimal,
     parse_mdy_date,
@@ -44,9 +45,21 @@ def normalize_missing(
     return df.withColumns({c: null_if_missing(c, tokens) for c in cols})
 
 
-def parse_dates(df: DataFrame, cols: Sequence[str] = ("order_date", "ship_date")) -> DataFrame:
-    """Parse month/day/year text columns into dates; bad or impossible dates become NULL."""
-    return df.withColumns({c: parse_mdy_date(c) for c in cols})
+def parse_dates(
+    df: DataFrame,
+    cols: Sequence[str] = ("order_date", "ship_date"),
+    valid_years: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Parse month/day/year text columns into dates; bad or impossible dates become NULL.
+
+    ``valid_years`` optionally limits dates to an inclusive range of years
+    (for example the range a downstream system can store); by default every
+    real calendar day with a four-digit year is kept.
+    """
+    parsed = {c: parse_mdy_date(c) for c in cols}
+    if valid_years:
+        parsed = {c: in_date_range(p, *valid_years) for c, p in parsed.items()}
+    return df.withColumns(parsed)
 
 
 def coerce_numeric(df: DataFrame, cols: Sequence[str] = MEASURES) -> DataFrame:

@@ -57,6 +57,34 @@ def join_dimension(
     return joined.drop("_dim_key")
 
 
+def join_date(fact: DataFrame, dim_date: DataFrame, date_col: str,
+              dim_cols: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Inner join of a fact's date column to the date dimension (which is small: one row per calendar day)."""
+    return join_dimension(fact, dim_date, date_col, "date_id", dim_cols, small=True)
+
+
+def sum_by(df: DataFrame, keys: list[str] | str, measure: str, out: str = "total") -> DataFrame:
+    """Sum of ``measure`` per key; a group whose values are all NULL sums to NULL."""
+    keys = [keys] if isinstance(keys, str) else keys
+    return df.groupBy(*keys).agg(F.sum(measure).alias(out))
+
+
+def monthly_sum(df: DataFrame, measure: str, out: str = "total") -> DataFrame:
+    """Sum of ``measure`` per (year, month), in calendar order."""
+    return chronological(sum_by(df, ["year", "month"], measure, out))
+
+
+def avg_by(df: DataFrame, key: str, value: str | Column, out: str = "average") -> DataFrame:
+    """Mean of ``value`` per key, ignoring NULL, as an exact sum divided by the count (a double)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return df.groupBy(key).agg((F.sum(v).cast("double") / F.count(v)).alias(out))
+
+
+def chronological(df: DataFrame) -> DataFrame:
+    """Rows ordered by year, then month."""
+    return df.orderBy("year", "month")
+
+
 def _grouped_sum(
     fact: DataFrame, dim: DataFrame, key: str, dim_key: str, group: list[str],
     measure: str, out: str, small: bool, out_type=TOTAL,

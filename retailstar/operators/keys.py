@@ -36,13 +36,22 @@ def first_per_key(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def insert_if_absent(batch: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_if_absent(
+    batch: DataFrame,
+    existing: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str | Column] | None = None,
+) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``existing``.
 
-    ``batch`` must already hold one row per key (see :func:`first_per_key`).
-    Only the key columns of ``existing`` are read.  Stored rows always win, so
-    running the same batch twice adds nothing the second time.
+    With ``order_by`` the batch is first cut to its earliest row per key;
+    without it the batch must already hold one row per key (see
+    :func:`first_per_key`).  Only the key columns of ``existing`` are read.
+    Stored rows always win, so running the same batch twice adds nothing the
+    second time.
     """
+    if order_by is not None:
+        batch = first_per_key(batch, keys, order_by)
     stored = existing.select(*keys).distinct()
     return batch.join(stored, on=list(keys), how="left_anti")
 

@@ -1,7 +1,7 @@
 """Continuous loading of drop files with Structured Streaming.
 
-Drop files land in a folder as Parquet (one file per drop, partitioned by
-``src_file``).  The file source picks them up oldest first, a bounded number
+Drop files land in a folder as Parquet, one file per drop, each line carrying
+its ``src_file`` and ``received_at``.  The file source picks them up oldest first, a bounded number
 per micro-batch, and records its progress in the checkpoint folder.
 
 * :func:`start_warehouse_ingest` cleans each micro-batch and loads it into
@@ -37,12 +37,11 @@ ARRIVAL_ORDER = ["received_at", "src_file", "line_no"]
 REASONS = cleaning.REJECTION_REASONS + ["clean"]
 
 
-def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 500) -> DataFrame:
+def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream of raw lines from drop files landing under ``landing``, oldest files first."""
     return (
         spark.readStream.schema(LANDED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("basePath", landing)
         .parquet(landing)
     )
 
@@ -65,10 +64,12 @@ def load_micro_batch(wh: Warehouse, report_dir: str | None = None):
 
 def start_warehouse_ingest(
     spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-    report_dir: str | None = None, files_per_batch: int = 500, available_now: bool = True,
+    report_dir: str | None = None, files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start loading landed drop files into ``wh``; with ``available_now`` it stops when caught up."""
-    wh.create()
+    """Start loading landed drop files into ``wh``; with ``available_now`` it stops when caught up.
+
+    Tables that do not exist yet are created by the first micro-batch.
+    """
     writer = (
         read_landed_lines(spark, landing, files_per_batch)
         .writeStream.foreachBatch(load_micro_batch(wh, report_dir))
@@ -88,7 +89,7 @@ def reason_rows(raw: DataFrame) -> DataFrame:
 
 def start_rejection_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 500, available_now: bool = True,
+    files_per_batch: int = 1000, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the running count of lines per reason; the current counts are rewritten to ``table``."""
     spark.createDataFrame([], "reason string, lines bigint").write.mode("ignore").parquet(table)
