@@ -140,14 +140,17 @@ def clean_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ship_mode_id are derived.  ``keep`` names extra raw columns to carry along
     (e.g. ``received_at`` for streaming order).
     """
-    typed = typed_lines(raw)
-    kept = fill_default(drop_incomplete(typed))
-    out = derive_keys(kept)
+    return clean_typed(typed_lines(raw), keep)
+
+
+def clean_typed(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean lines from already typed lines (see :func:`typed_lines`)."""
+    out = derive_keys(fill_default(drop_incomplete(typed)))
     cols = [
         F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name)
         for f in CLEAN_LINE_SCHEMA.fields
     ]
-    return out.select(*cols, *[c for c in keep if c in raw.columns])
+    return out.select(*cols, *[c for c in keep if c in typed.columns])
 
 
 def with_rejection_reasons(typed: DataFrame) -> DataFrame:

@@ -26,14 +26,15 @@ def order_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when its scan yields fewer partitions.
+    """Round-robin a file scan over the session's default parallelism when it reads fewer files than that.
 
-    Cleaning is CPU-bound per row; a source with a single split would otherwise
-    be cleaned by one task.  Inputs with enough splits are left as they are, so
-    large scans add no shuffle.
+    Cleaning is CPU-bound per row, and a small table kept in one or a few files
+    (often a single row group each) would otherwise be cleaned by that many
+    tasks.  Scans of many files are left as they are, so large inputs add no
+    shuffle.
     """
     n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    return df.repartition(n) if len(df.inputFiles()) < n else df
 
 
 def stored(spark: SparkSession, tables: str, *names: str) -> dict[str, DataFrame]:
@@ -88,10 +89,8 @@ def drop_incomplete_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def transform_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the lines, write both reports and stage the clean lines as UTF-8 CSV; return the staged lines."""
-    raw = order_lines(spark, tables)
     folder = run_folder(spark, "transform_lines")
-    pipeline.write_reports(cleaning.typed_lines(raw), f"{folder}/reports")
-    csv_io.write_staged_csv(cleaning.clean_lines(raw), f"{folder}/clean_lines")
+    pipeline.transform(order_lines(spark, tables), folder)
     return csv_io.read_staged_csv(spark, f"{folder}/clean_lines")
 
 

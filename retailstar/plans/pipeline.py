@@ -11,6 +11,7 @@ are skipped, the rest are added, and no key is appended twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from retailstar.operators import audits, cleaning
 from retailstar.operators.dashboard import dashboard_series
 from retailstar.operators.keys import insert_if_absent
 from retailstar.operators.star import SOURCE_ORDER, first_lines, star_tables
-from retailstar.schema import TABLES, primary_key
+from retailstar.schema import DIMENSIONS, FACTS, TABLES, primary_key
 from retailstar.sources.csv import (
     read_staged_csv,
     read_staged_lines,
@@ -32,6 +33,24 @@ from retailstar.sources.warehouse import Warehouse
 LOAD_STATS_SCHEMA = "table_name string, rows_before bigint, rows_added bigint, rows_after bigint"
 
 
+def _append_new_rows(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int, int, int]:
+    """Insert-if-absent append of one table's batch rows; returns (table, before, added, after)."""
+    if wh.exists(name):
+        before = wh.count(name)
+        new = insert_if_absent(rows, wh.table(name), [primary_key(name)])
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            added = new.count()
+            if added:
+                wh.append(name, new)
+        finally:
+            new.unpersist()
+    else:
+        wh.append(name, rows)
+        before, added = 0, wh.count(name)
+    return name, before, added, before + added
+
+
 def load_batch(
     wh: Warehouse,
     lines: DataFrame,
@@ -41,32 +60,31 @@ def load_batch(
     """Insert-if-absent load of the star tables derived from clean ``lines`` into ``wh``.
 
     Returns ``(table, rows_before, rows_added, rows_after)`` per table, in load
-    order (dimensions first).  The clean lines feed all eight tables and the
-    first line of each order feeds the three facts, so both are kept (memory,
-    spilling to disk) for the duration of the load; a lost block is recomputed
-    from the source.  A table that does not exist yet is created by its first
-    append, with no anti join against it; for an existing table the new rows
-    are counted once and appended only if there are any.  One writer at a time.
+    order.  The clean lines feed all eight tables and the first line of each
+    order feeds the three facts, so both are materialized once and kept
+    (memory, spilling to disk) for the duration of the load; a lost block is
+    recomputed from the source.  The dimension appends then run as concurrent
+    Spark jobs, and only when all of them have committed do the fact appends
+    run, so a fact row is never visible before its dimension rows.  A table
+    that does not exist yet is created by its first append, with no anti join
+    against it; for an existing table the new rows are counted once and
+    appended only if there are any.  One load at a time per warehouse.
     """
     lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lines.count()
+        first.count()
         batch = star_tables(lines, first, order_by)
-        stats = []
-        for name in tables:
-            if wh.exists(name):
-                before = wh.count(name)
-                new = insert_if_absent(batch[name], wh.table(name), [primary_key(name)])
-                new = new.persist(StorageLevel.MEMORY_AND_DISK)
-                added = new.count()
-                if added:
-                    wh.append(name, new)
-                new.unpersist()
-            else:
-                wh.append(name, batch[name])
-                before, added = 0, wh.count(name)
-            stats.append((name, before, added, before + added))
-        return stats
+        done: dict[str, tuple[str, int, int, int]] = {}
+        for group in (DIMENSIONS, FACTS):
+            names = [n for n in group if n in tables]
+            if not names:
+                continue
+            with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                for stat in pool.map(lambda n: _append_new_rows(wh, n, batch[n]), names):
+                    done[stat[0]] = stat
+        return [done[n] for n in tables if n in done]
     finally:
         first.unpersist()
         lines.unpersist()
@@ -82,6 +100,21 @@ def write_reports(typed: DataFrame, folder: str) -> None:
     cleaning.invalid_regions(typed).write.mode("overwrite").parquet(f"{folder}/invalid_regions")
 
 
+def transform(raw: DataFrame, stage: str) -> None:
+    """Transform step: write the two reports under ``stage/reports`` and stage the clean lines as
+    UTF-8 CSV under ``stage/clean_lines``.
+
+    The typed lines feed both reports and the clean lines, so they are cleaned
+    once and kept (memory, spilling to disk) while the three outputs are written.
+    """
+    typed = cleaning.typed_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_reports(typed, f"{stage}/reports")
+        write_staged_csv(cleaning.clean_typed(typed), f"{stage}/clean_lines")
+    finally:
+        typed.unpersist()
+
+
 def build_warehouse(
     spark: SparkSession, raw: DataFrame, root: str, report_dir: str | None = None
 ) -> DataFrame:
@@ -124,14 +157,11 @@ def daily_etl_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, stage: str
     load is insert-if-absent, so rerunning the whole day adds no key twice.
     Returns ``metric, value``.
     """
-    extracted, transformed, reports = f"{stage}/extracted", f"{stage}/transformed", f"{stage}/reports"
+    extracted, transformed, reports = f"{stage}/extracted", f"{stage}/clean_lines", f"{stage}/reports"
     columns = raw.drop("received_at").columns
     write_csv(raw.select(*columns), extracted)
 
-    staged_raw = read_staged_lines(spark, extracted, columns)
-    typed = cleaning.typed_lines(staged_raw)
-    write_reports(typed, reports)
-    write_staged_csv(cleaning.clean_lines(staged_raw), transformed)
+    transform(read_staged_lines(spark, extracted, columns), stage)
 
     clean = read_staged_csv(spark, transformed)
     stats = load_batch(wh, clean)
