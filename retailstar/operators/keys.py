@@ -16,6 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Largest number of distinct batch keys broadcast to filter a stored key column.
+KEY_BROADCAST_MAX_ROWS = 1_000_000
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct rows over a projection (partial aggregation before the shuffle)."""
     return df.select(*cols).distinct()
@@ -41,6 +45,7 @@ def insert_if_absent(
     existing: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str | Column] | None = None,
+    keys_at_most: int | None = None,
 ) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``existing``.
 
@@ -49,11 +54,23 @@ def insert_if_absent(
     :func:`first_per_key`).  Only the key columns of ``existing`` are read.
     Stored rows always win, so running the same batch twice adds nothing the
     second time.
+
+    When the batch holds few keys (at most ``KEY_BROADCAST_MAX_ROWS``, checked
+    by counting unless ``keys_at_most`` already bounds it), the batch keys are
+    broadcast to filter the stored key column before the anti join, so a daily
+    load does not shuffle every stored key.
     """
     if order_by is not None:
         batch = first_per_key(batch, keys, order_by)
-    stored = existing.select(*keys).distinct()
-    return batch.join(stored, on=list(keys), how="left_anti")
+    stored = existing.select(*keys)
+    batch_keys = batch.select(*keys).distinct()
+    if keys_at_most is None:
+        keys_at_most = batch_keys.limit(KEY_BROADCAST_MAX_ROWS + 1).count()
+    if keys_at_most <= KEY_BROADCAST_MAX_ROWS:
+        # A batch much smaller than the stored table (a daily load): filter the stored
+        # key column map-side against the broadcast batch keys, so it is never shuffled.
+        stored = stored.join(F.broadcast(batch_keys), on=list(keys), how="left_semi")
+    return batch.join(stored.distinct(), on=list(keys), how="left_anti")
 
 
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
