@@ -198,6 +198,29 @@ def customer_tuples(raw: DataFrame) -> DataFrame:
     return lines.select(*[warehouse_text(c).alias(c) for c in cols]).distinct()
 
 
+def hot_keys(raw: DataFrame, min_share: float = 0.01,
+             columns: tuple[str, ...] = ("customer_id", "product_id", "order_id")) -> DataFrame:
+    """Keys that hold at least ``min_share`` of all clean lines, per key column (as warehouse text).
+
+    These are the keys that make one task of a load or a join much larger than
+    the others.  Counting is a partial aggregation per key, so a hot key is
+    already collapsed to one row per task before the shuffle.  Columns:
+    ``key_column, key, lines, share``.
+    """
+    lines = cleaning.clean_lines(raw).select(*[warehouse_text(c).alias(c) for c in columns])
+    total = lines.count()
+    parts = []
+    for c in columns:
+        counts = lines.groupBy(F.col(c).alias("key")).agg(F.count(F.lit(1)).alias("lines"))
+        parts.append(counts.where(F.col("lines") >= F.lit(min_share * total)).select(
+            F.lit(c).alias("key_column"), "key", "lines",
+            (F.col("lines") / F.lit(total)).alias("share")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---------------------------------------------------------------- stored warehouse
 
 

@@ -141,6 +141,11 @@ def attribute_drift_report(spark: SparkSession, tables: str) -> DataFrame:
     return audits.attribute_drift(order_lines(spark, tables))
 
 
+def hot_keys_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer, product and order keys holding at least 1% of the clean lines."""
+    return audits.hot_keys(order_lines(spark, tables), 0.01)
+
+
 # ---------------------------------------------------------------- star tables from lines
 
 

@@ -208,6 +208,17 @@ ATTRIBUTE_DRIFT_REPORT_SQL = (
     "GROUP BY product_id HAVING count(DISTINCT (product_name, category, sub_category)) >= 2"
 )
 
+HOT_KEYS_REPORT_SQL = (
+    f"WITH {CLEAN_LINES_CTE}, w AS (SELECT coalesce(customer_id, 'nan') AS customer_id, "
+    "coalesce(product_id, 'nan') AS product_id, coalesce(order_id, 'nan') AS order_id FROM clean), "
+    "t AS (SELECT count(*) AS n FROM w) "
+    "SELECT key_column, key, lines, lines / (SELECT n FROM t) AS share FROM ("
+    "SELECT 'customer_id' AS key_column, customer_id AS key, count(*) AS lines FROM w GROUP BY 2 UNION ALL "
+    "SELECT 'product_id', product_id, count(*) FROM w GROUP BY 2 UNION ALL "
+    "SELECT 'order_id', order_id, count(*) FROM w GROUP BY 2) "
+    "WHERE lines >= 0.01 * (SELECT n FROM t)"
+)
+
 # ---------------------------------------------------------------- stored warehouse
 
 SALES_STAR_JOIN_SQL = (
@@ -364,6 +375,7 @@ REFERENCE_SQL = {
     "late_lines_report": LATE_LINES_REPORT_SQL,
     "ignored_corrections": IGNORED_CORRECTIONS_SQL,
     "attribute_drift_report": ATTRIBUTE_DRIFT_REPORT_SQL,
+    "hot_keys_report": HOT_KEYS_REPORT_SQL,
     "sales_star_join": SALES_STAR_JOIN_SQL,
     "date_attributes": DATE_ATTRIBUTES_SQL,
     "delivery_age_per_order": DELIVERY_AGE_PER_ORDER_SQL,
