@@ -58,6 +58,7 @@ def load_batch(
     lines: DataFrame,
     order_by: Sequence[str | Column] = SOURCE_ORDER,
     tables: Sequence[str] = TABLES,
+    cache_lines: bool = True,
 ) -> list[tuple[str, int, int, int]]:
     """Insert-if-absent load of the star tables derived from clean ``lines`` into ``wh``.
 
@@ -71,11 +72,17 @@ def load_batch(
     that does not exist yet is created by its first append, with no anti join
     against it; for an existing table the new rows are counted once and
     appended only if there are any.  One load at a time per warehouse.
+
+    ``cache_lines=False`` keeps only the first lines cached: each dimension
+    then reads just its own columns from the source, which suits a first build
+    over a history too large to keep cleaned on the executors.
     """
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache_lines:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_lines, n_orders = lines.count(), first.count()
+        n_orders = first.count()
+        n_lines = lines.count() if cache_lines else None
         batch = star_tables(lines, first, order_by)
         done: dict[str, tuple[str, int, int, int]] = {}
         for group, bound in ((DIMENSIONS, n_lines), (FACTS, n_orders)):

@@ -89,3 +89,13 @@ def test_replay_ends_at_build(spark, raw, built):
     replay = pipeline.daily_load_replay(raw).orderBy("drop_day").collect()
     assert replay[-1].total_orders == built.count("fact_sales")
     assert sum(r.new_orders for r in replay) == replay[-1].total_orders
+
+
+def test_uncached_load_equals_cached(spark, raw, built):
+    from retailstar.operators import cleaning
+
+    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="uncached-"), "warehouse"))
+    pipeline.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
+    assert rows_of(wh) == rows_of(built)
+    stats = pipeline.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
+    assert all(added == 0 for _, _, added, _ in stats)
