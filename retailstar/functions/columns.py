@@ -1,4 +1,4 @@
-"""Column expressions used across the pipeline.
+"""Column expressions used across the etl.
 
 All of them are built from ``pyspark.sql.functions`` so they stay inside the
 JVM and whole-stage code generation; none of them is a Python UDF.  Parsing

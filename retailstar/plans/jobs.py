@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import approx, audits, cleaning, dashboard, star
-from retailstar.plans import pipeline
+from retailstar.plans import etl
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
 from retailstar.sources import csv as csv_io
@@ -90,7 +90,7 @@ def drop_incomplete_lines(spark: SparkSession, tables: str) -> DataFrame:
 def transform_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Clean the lines, write both reports and stage the clean lines as UTF-8 CSV; return the staged lines."""
     folder = run_folder(spark, "transform_lines")
-    pipeline.transform(order_lines(spark, tables), folder)
+    etl.transform(order_lines(spark, tables), folder)
     return csv_io.read_staged_csv(spark, f"{folder}/clean_lines")
 
 
@@ -195,13 +195,6 @@ def write_staged_csv(spark: SparkSession, tables: str) -> DataFrame:
     return csv_io.read_staged_csv(spark, path)
 
 
-def read_staged_csv(spark: SparkSession, tables: str) -> DataFrame:
-    """Read back clean lines staged as CSV (written here first from the raw lines)."""
-    path = f"{run_folder(spark, 'staged_csv')}/clean_lines"
-    csv_io.write_staged_csv(_clean(spark, tables), path)
-    return csv_io.read_staged_csv(spark, path)
-
-
 def append_warehouse_table(spark: SparkSession, tables: str) -> DataFrame:
     """Append the ship modes of the lines to a copy of the stored ship-mode table, without key checks."""
     wh = Warehouse(spark, f"{run_folder(spark, 'append')}/warehouse")
@@ -328,26 +321,26 @@ def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Build a new warehouse from the raw lines; return the row count of each table."""
     folder = run_folder(spark, "build")
-    return pipeline.build_warehouse(spark, order_lines(spark, tables), f"{folder}/warehouse",
+    return etl.build_warehouse(spark, order_lines(spark, tables), f"{folder}/warehouse",
                                     f"{folder}/reports")
 
 
 def dashboard_from_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Build a new warehouse from the raw lines and return the ten dashboard series over it."""
     folder = run_folder(spark, "dashboard")
-    pipeline.build_warehouse(spark, order_lines(spark, tables), f"{folder}/warehouse")
+    etl.build_warehouse(spark, order_lines(spark, tables), f"{folder}/warehouse")
     return dashboard.dashboard_series(Warehouse(spark, f"{folder}/warehouse").tables())
 
 
 def refresh_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh a copy of the stored warehouse with the raw lines; return rows before, added and after."""
     wh = _seeded(spark, tables, "refresh")
-    return pipeline.refresh_warehouse(spark, order_lines(spark, tables), wh)
+    return etl.refresh_warehouse(spark, order_lines(spark, tables), wh)
 
 
 def refreshed_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     wh = _seeded(spark, tables, "refresh")
-    return pipeline.refreshed_dashboard(spark, order_lines(spark, tables), wh)
+    return etl.refreshed_dashboard(spark, order_lines(spark, tables), wh)
 
 
 def daily_etl_run(spark: SparkSession, tables: str) -> DataFrame:
@@ -355,7 +348,7 @@ def daily_etl_run(spark: SparkSession, tables: str) -> DataFrame:
     folder = run_folder(spark, "daily")
     wh = Warehouse(spark, f"{folder}/warehouse")
     wh.seed(stored(spark, tables))
-    return pipeline.daily_etl_run(spark, order_lines(spark, tables), wh, f"{folder}/stage")
+    return etl.daily_etl_run(spark, order_lines(spark, tables), wh, f"{folder}/stage")
 
 
 def incremental_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -365,10 +358,10 @@ def incremental_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
     wh.seed(stored(spark, tables))
     ledger = f"{folder}/loaded_files"
     raw = order_lines(spark, tables)
-    while pipeline.ingest_new_files(spark, raw, wh, ledger) > 0:
+    while etl.ingest_new_files(spark, raw, wh, ledger) > 0:
         pass
     return spark.read.parquet(ledger)
 
 
 def daily_load_replay(spark: SparkSession, tables: str) -> DataFrame:
-    return pipeline.daily_load_replay(order_lines(spark, tables))
+    return etl.daily_load_replay(order_lines(spark, tables))

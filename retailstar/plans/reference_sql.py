@@ -352,7 +352,6 @@ REFERENCE_SQL = {
     "drop_incomplete_lines": DROP_INCOMPLETE_LINES_SQL,
     "transform_lines": CLEAN_LINES_SQL,
     "write_staged_csv": CLEAN_LINES_SQL,
-    "read_staged_csv": CLEAN_LINES_SQL,
     "stringify_missing_text": STRINGIFY_MISSING_TEXT_SQL,
     "derive_line_keys": DERIVE_LINE_KEYS_SQL,
     "fill_unknown_region": FILL_UNKNOWN_REGION_SQL,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.operators import audits, cleaning
-from retailstar.plans.pipeline import load_batch, write_reports
+from retailstar.plans.etl import load_batch, write_reports
 from retailstar.schema import TEXT_FIELDS
 from retailstar.sources.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from retailstar.operators import audits, dashboard
-from retailstar.plans import jobs, pipeline
+from retailstar.plans import etl, jobs
 from retailstar.schema import TABLES
 from retailstar.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def raw(spark):
 @pytest.fixture(scope="module")
 def built(spark, raw):
     wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="load-"), "warehouse"))
-    pipeline.build_warehouse(spark, raw, wh.root)
+    etl.build_warehouse(spark, raw, wh.root)
     return wh
 
 
@@ -42,7 +42,7 @@ def test_keys_hold_after_build(built):
 
 def test_rerun_adds_nothing(spark, raw, built):
     before = rows_of(built)
-    stats = pipeline.refresh_warehouse(spark, raw, built).collect()
+    stats = etl.refresh_warehouse(spark, raw, built).collect()
     assert all(r.rows_added == 0 for r in stats)
     assert rows_of(built) == before
 
@@ -51,8 +51,8 @@ def test_prefix_then_rest_equals_one_load(spark, raw, built):
     files = sorted(r.src_file for r in raw.select("src_file").distinct().collect())
     cut = files[len(files) // 3]
     wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="prefix-"), "warehouse"))
-    pipeline.refresh_warehouse(spark, raw.where(F.col("src_file") < cut), wh)
-    pipeline.refresh_warehouse(spark, raw.where(F.col("src_file") >= cut), wh)
+    etl.refresh_warehouse(spark, raw.where(F.col("src_file") < cut), wh)
+    etl.refresh_warehouse(spark, raw.where(F.col("src_file") >= cut), wh)
     assert rows_of(wh) == rows_of(built)
 
 
@@ -61,11 +61,11 @@ def test_incremental_runs_in_chunks_equal_one_load(spark, raw, built):
     wh = Warehouse(spark, os.path.join(root, "warehouse"))
     ledger = os.path.join(root, "ledger")
     loaded = []
-    while (n := pipeline.ingest_new_files(spark, raw, wh, ledger, max_files=400)) > 0:
+    while (n := etl.ingest_new_files(spark, raw, wh, ledger, max_files=400)) > 0:
         loaded.append(n)
     assert len(loaded) >= 2
     assert rows_of(wh) == rows_of(built)
-    assert pipeline.ingest_new_files(spark, raw, wh, ledger) == 0
+    assert etl.ingest_new_files(spark, raw, wh, ledger) == 0
 
 
 def test_totals_agree_across_queries(built):
@@ -86,7 +86,7 @@ def test_totals_agree_across_queries(built):
 
 
 def test_replay_ends_at_build(spark, raw, built):
-    replay = pipeline.daily_load_replay(raw).orderBy("drop_day").collect()
+    replay = etl.daily_load_replay(raw).orderBy("drop_day").collect()
     assert replay[-1].total_orders == built.count("fact_sales")
     assert sum(r.new_orders for r in replay) == replay[-1].total_orders
 
@@ -95,7 +95,7 @@ def test_uncached_load_equals_cached(spark, raw, built):
     from retailstar.operators import cleaning
 
     wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="uncached-"), "warehouse"))
-    pipeline.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
+    etl.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
     assert rows_of(wh) == rows_of(built)
-    stats = pipeline.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
+    stats = etl.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
     assert all(added == 0 for _, _, added, _ in stats)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from retailstar.plans import jobs, pipeline
+from retailstar.plans import etl, jobs
 from retailstar.schema import TABLES
 from retailstar.sources.warehouse import Warehouse
 from retailstar.streaming import ingest
@@ -54,7 +54,7 @@ def test_restarted_stream_equals_one_build(spark, raw):
     assert wh.count("fact_sales") > first_run
 
     built = Warehouse(spark, os.path.join(root, "built"))
-    pipeline.build_warehouse(spark, jobs.order_lines(spark, data_dir("odd")), built.root)
+    etl.build_warehouse(spark, jobs.order_lines(spark, data_dir("odd")), built.root)
     assert rows_of(wh) == rows_of(built)
 
     counts = os.path.join(root, "counts")
