@@ -341,6 +341,52 @@ DAILY_LOAD_REPLAY_SQL = (
     "FROM days d LEFT JOIN added a USING (drop_day)"
 )
 
+# ---------------------------------------------------------------- loads
+
+# (table, stored key column, batch key expression over the clean lines)
+_LOAD_KEYS = [
+    ("dim_customer", "customer_id", "coalesce(customer_id, 'nan')"),
+    ("dim_product", "product_id", "coalesce(product_id, 'nan')"),
+    ("dim_date", "date_id", "order_date"),
+    ("dim_region", "region_id", "region_id"),
+    ("dim_shipmode", "ship_mode_id", "ship_mode_id"),
+    ("fact_customer_behavior", "order_id", "coalesce(order_id, 'nan')"),
+    ("fact_sales", "order_id", "coalesce(order_id, 'nan')"),
+    ("fact_shipping", "order_id", "coalesce(order_id, 'nan')"),
+]
+
+BUILD_WAREHOUSE_SQL = f"WITH {CLEAN_LINES_CTE} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(DISTINCT {e}) AS row_count FROM clean" for t, _, e in _LOAD_KEYS
+)
+
+
+def _added(t: str, k: str, e: str) -> str:
+    return (f"(SELECT count(DISTINCT {e}) FROM clean WHERE {e} NOT IN "
+            f"(SELECT {k} FROM {t} WHERE {k} IS NOT NULL))")
+
+
+REFRESH_WAREHOUSE_SQL = f"WITH {CLEAN_LINES_CTE} " + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_before, {_added(t, k, e)} AS rows_added, "
+    f"(SELECT count(*) FROM {t}) + {_added(t, k, e)} AS rows_after"
+    for t, k, e in _LOAD_KEYS
+)
+DAILY_ETL_RUN_SQL = (
+    f"WITH {CLEAN_LINES_CTE} "
+    "SELECT 'lines_read' AS metric, count(*) AS value FROM order_lines UNION ALL "
+    "SELECT 'invalid_order_dates', count(*) FROM typed WHERE order_date IS NULL UNION ALL "
+    "SELECT 'invalid_regions', count(*) FROM typed WHERE region IS NULL UNION ALL "
+    "SELECT 'clean_lines', count(*) FROM clean UNION ALL "
+    + " UNION ALL ".join(f"SELECT 'added_{t}', {_added(t, k, e)}" for t, k, e in _LOAD_KEYS)
+)
+INCREMENTAL_FILE_INGEST_SQL = (
+    f"WITH {TYPED_LINES_CTE} SELECT src_file, count(*) AS lines, count(*) FILTER (WHERE order_date IS NOT NULL "
+    "AND ship_date IS NOT NULL AND region IS NOT NULL) AS clean_lines FROM typed GROUP BY src_file"
+)
+APPEND_WAREHOUSE_TABLE_SQL = (
+    f"WITH {CLEAN_LINES_CTE} SELECT ship_mode_id, ship_mode FROM dim_shipmode UNION ALL "
+    "SELECT DISTINCT ship_mode_id, ship_mode_id FROM clean"
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_missing_tokens": NORMALIZE_MISSING_TOKENS_SQL,
@@ -396,4 +442,9 @@ REFERENCE_SQL = {
     "avg_delivery_time_by_ship_mode": AVG_DELIVERY_TIME_BY_SHIP_MODE_SQL,
     "avg_profit_by_ship_mode": AVG_PROFIT_BY_SHIP_MODE_SQL,
     "daily_load_replay": DAILY_LOAD_REPLAY_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+    "daily_etl_run": DAILY_ETL_RUN_SQL,
+    "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
+    "append_warehouse_table": APPEND_WAREHOUSE_TABLE_SQL,
 }
