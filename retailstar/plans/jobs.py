@@ -56,34 +56,41 @@ def _seeded(spark: SparkSession, tables: str, job: str) -> Warehouse:
 
 
 def normalize_missing_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lines with every missing-value token in the text fields turned into NULL."""
     raw = order_lines(spark, tables)
     return cleaning.normalize_missing(raw).select(*LINE_ID, *TEXT_FIELDS)
 
 
 def parse_line_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Order and ship dates of the raw lines parsed from month/day/year text; bad ones NULL."""
     raw = order_lines(spark, tables).select(*LINE_ID, "order_date", "ship_date")
     return cleaning.parse_dates(raw)
 
 
 def coerce_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales, quantity, discount and profit texts parsed as decimal(18,4); bad ones NULL."""
     raw = order_lines(spark, tables).select(*LINE_ID, "sales", "quantity", "discount", "profit")
     return cleaning.coerce_numeric(raw)
 
 
 def cast_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed measures in storage types: quantity truncated toward zero to an int."""
     raw = order_lines(spark, tables).select(*LINE_ID, "sales", "quantity", "discount", "profit")
     return cleaning.cast_measures(cleaning.coerce_numeric(raw))
 
 
 def invalid_order_dates(spark: SparkSession, tables: str) -> DataFrame:
+    """Report of raw lines whose order date is missing or invalid, before anything is dropped."""
     return cleaning.invalid_order_dates(cleaning.typed_lines(order_lines(spark, tables)))
 
 
 def invalid_regions(spark: SparkSession, tables: str) -> DataFrame:
+    """Report of raw lines whose region is missing, before anything is dropped."""
     return cleaning.invalid_regions(cleaning.typed_lines(order_lines(spark, tables)))
 
 
 def drop_incomplete_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """(src_file, line_no) of the lines cleaning keeps: valid order date, ship date and region."""
     return _clean(spark, tables).select(*LINE_ID)
 
 
@@ -95,18 +102,22 @@ def transform_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def stringify_missing_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines with every text attribute as the warehouse stores it ('nan' when missing)."""
     return audits.stringified_lines(order_lines(spark, tables))
 
 
 def derive_line_keys(spark: SparkSession, tables: str) -> DataFrame:
+    """Region and ship-mode key columns of each clean line."""
     return _clean(spark, tables).select(*LINE_ID, "region_id", "ship_mode_id")
 
 
 def fill_unknown_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines per region text after filling missing regions with 'Unknown'."""
     return audits.region_counts(order_lines(spark, tables))
 
 
 def distinct_dimension_tuples(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct customer attribute tuples offered to the customer dimension."""
     return audits.customer_tuples(order_lines(spark, tables))
 
 
@@ -118,26 +129,32 @@ def line_rejection_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejection_summary_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    """Per drop file: lines read, lines per fault, and clean lines."""
     return audits.rejection_summary_by_file(order_lines(spark, tables))
 
 
 def duplicate_line_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw lines ingested two or more times, identical in every column."""
     return audits.duplicate_lines(order_lines(spark, tables))
 
 
 def orders_across_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders whose clean lines arrived in two or more drop files."""
     return audits.orders_across_files(order_lines(spark, tables))
 
 
 def discarded_order_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per order, the clean lines the facts drop (only the first line is kept) and their sales."""
     return audits.discarded_order_lines(order_lines(spark, tables))
 
 
 def late_lines_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean lines received more than 30 days after their order date."""
     return audits.late_lines(order_lines(spark, tables), 30)
 
 
 def attribute_drift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers and products whose clean lines carry more than one attribute tuple."""
     return audits.attribute_drift(order_lines(spark, tables))
 
 
@@ -150,38 +167,47 @@ def hot_keys_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def first_line_per_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The first clean line (by file, then line number) of every order."""
     return star.first_lines(_clean(spark, tables)).select("order_id", *LINE_ID)
 
 
 def dim_customer_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer dimension: first-seen attributes per customer id over all clean lines."""
     return star.dim_customer(_clean(spark, tables))
 
 
 def dim_product_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Product dimension: first-seen name, category and sub-category per product id."""
     return star.dim_product(_clean(spark, tables))
 
 
 def dim_region_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Region dimension: one row per region text with the first-seen country, state and city."""
     return star.dim_region(_clean(spark, tables))
 
 
 def dim_date_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Date dimension: the order dates of the clean lines with their calendar attributes."""
     return star.dim_date(_clean(spark, tables))
 
 
 def dim_shipmode_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Ship-mode dimension: the distinct ship modes of the clean lines."""
     return star.dim_shipmode(_clean(spark, tables))
 
 
 def fact_customer_behavior_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer-behaviour fact: the first clean line of each order."""
     return star.fact_customer_behavior(star.first_lines(_clean(spark, tables)))
 
 
 def fact_sales_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales fact: the first clean line of each order."""
     return star.fact_sales(star.first_lines(_clean(spark, tables)))
 
 
 def fact_shipping_from_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Shipping fact: the first clean line of each order, with both dates."""
     return star.fact_shipping(star.first_lines(_clean(spark, tables)))
 
 
@@ -204,14 +230,17 @@ def append_warehouse_table(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_warehouse_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored shipping fact with its stored types."""
     return read_table(spark, f"{tables}/fact_shipping.parquet", "fact_shipping")
 
 
 def complete_shipping_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored shipping rows that have both an order date and a ship date."""
     return audits.complete_shipping_rows(stored(spark, tables, "fact_shipping")["fact_shipping"])
 
 
 def unseen_fact_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales-fact rows made from the lines whose order is not stored yet: what a load may append."""
     batch = star.fact_sales(star.first_lines(_clean(spark, tables)))
     return insert_if_absent(batch, stored(spark, tables, "fact_sales")["fact_sales"], ["order_id"])
 
@@ -220,39 +249,48 @@ def unseen_fact_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_star_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored sales rows joined to customer, product, region and date dimensions."""
     return audits.sales_star_join(stored(spark, tables))
 
 
 def date_attributes(spark: SparkSession, tables: str) -> DataFrame:
+    """Calendar attributes of every order date in the stored sales fact."""
     return audits.order_date_attributes(stored(spark, tables, "fact_sales")["fact_sales"])
 
 
 def delivery_age_per_order(spark: SparkSession, tables: str) -> DataFrame:
+    """Calendar delivery age in days of every stored shipping row."""
     return audits.delivery_age_per_order(stored(spark, tables, "fact_shipping")["fact_shipping"])
 
 
 def ignored_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders whose new lines disagree with the stored sales fact: corrections a load ignores."""
     fact = stored(spark, tables, "fact_sales")["fact_sales"]
     return audits.ignored_corrections(fact, order_lines(spark, tables))
 
 
 def warehouse_integrity_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Violation counts of the eight primary keys and nine foreign keys of the stored warehouse."""
     return audits.integrity_audit(stored(spark, tables))
 
 
 def fact_consistency_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders present in some stored facts but missing from others."""
     return audits.fact_consistency(stored(spark, tables))
 
 
 def primary_key_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored key values that are NULL or held by several rows, per table."""
     return audits.primary_key_violations(stored(spark, tables))
 
 
 def foreign_key_violations(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored fact key values with no dimension row, per fact and column."""
     return audits.foreign_key_violations(stored(spark, tables))
 
 
 def product_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Product names shared by several product ids, which the top-products chart pools."""
     return audits.product_name_collisions(stored(spark, tables, "dim_product")["dim_product"])
 
 
@@ -260,58 +298,72 @@ def product_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_by_region(spark: SparkSession, tables: str) -> DataFrame:
+    """Total sales per region of the stored warehouse."""
     return dashboard.sales_by_region(stored(spark, tables))
 
 
 def sales_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly sales of the stored warehouse, in calendar order."""
     return dashboard.sales_over_time(stored(spark, tables))
 
 
 def sales_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Total sales per product category of the stored warehouse."""
     return dashboard.sales_by_category(stored(spark, tables))
 
 
 def quantity_by_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Units sold per customer segment of the stored warehouse."""
     return dashboard.quantity_by_segment(stored(spark, tables))
 
 
 def profit_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly profit of the stored warehouse, in calendar order."""
     return dashboard.profit_over_time(stored(spark, tables))
 
 
 def sales_by_ship_mode(spark: SparkSession, tables: str) -> DataFrame:
+    """Total sales per ship mode of the stored warehouse."""
     return dashboard.sales_by_ship_mode(stored(spark, tables))
 
 
 def purchase_value_by_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Total purchase value per customer segment of the stored warehouse."""
     return dashboard.purchase_value_by_segment(stored(spark, tables))
 
 
 def top_products(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten product names with the largest total sales in the stored warehouse."""
     return dashboard.top_products(stored(spark, tables))
 
 
 def avg_delivery_time_by_ship_mode(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean calendar delivery age per ship mode of the stored warehouse."""
     return dashboard.avg_delivery_time_by_ship_mode(stored(spark, tables))
 
 
 def avg_profit_by_ship_mode(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean profit per ship mode of the stored warehouse."""
     return dashboard.avg_profit_by_ship_mode(stored(spark, tables))
 
 
 def dashboard_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten dashboard results of the stored warehouse as chart series."""
     return dashboard.dashboard_series(stored(spark, tables))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog)."""
     return approx.approx_distinct_customers_by_month(order_lines(spark, tables))
 
 
 def approx_delivery_time_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated median and 90th percentile of delivery age per ship mode."""
     return approx.approx_delivery_time_quantiles(stored(spark, tables))
 
 
 def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated ten best-selling product names with estimated totals."""
     return approx.approx_top_products(stored(spark, tables))
 
 
@@ -339,6 +391,7 @@ def refresh_warehouse(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def refreshed_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """Refresh a copy of the stored warehouse with the lines, then return the ten series over it."""
     wh = _seeded(spark, tables, "refresh")
     return etl.refreshed_dashboard(spark, order_lines(spark, tables), wh)
 
@@ -364,4 +417,5 @@ def incremental_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def daily_load_replay(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders each drop day adds when the days are loaded one at a time into an empty warehouse."""
     return etl.daily_load_replay(order_lines(spark, tables))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from retailstar.schema import TABLES, WAREHOUSE_SCHEMAS
+from retailstar.schema import DIMENSIONS, FACTS, TABLES, WAREHOUSE_SCHEMAS
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -102,7 +103,12 @@ class Warehouse:
         return self.table(name).count()
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Append a copy of existing tables (e.g. a stored snapshot); appending creates each table."""
-        for name in TABLES:
-            if name in tables:
-                self.append(name, tables[name])
+        """Append a copy of existing tables (e.g. a stored snapshot); appending creates each table.
+
+        The dimension copies run as concurrent jobs, then the fact copies.
+        """
+        for group in (DIMENSIONS, FACTS):
+            names = [n for n in group if n in tables]
+            if names:
+                with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                    list(pool.map(lambda n: self.append(n, tables[n]), names))
