@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import warehouse_text
 from retailstar.operators import cleaning
-from retailstar.operators.dashboard import delivery_ages, join_dimension
+from retailstar.operators.dashboard import delivery_ages
+from retailstar.operators.joins import join_dimension
 
 Warehouse = Mapping[str, DataFrame]
 

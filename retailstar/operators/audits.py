@@ -20,7 +20,7 @@ from retailstar.functions.columns import (
     warehouse_text,
 )
 from retailstar.operators import cleaning
-from retailstar.operators.dashboard import broadcast_if_small
+from retailstar.operators.joins import broadcast_if_small
 from retailstar.operators.keys import foreign_key_violations as fk_violations
 from retailstar.operators.keys import primary_key_violations as pk_violations
 from retailstar.operators.star import date_attributes, fact_sales, first_lines
