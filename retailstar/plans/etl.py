@@ -113,12 +113,22 @@ def transform(raw: DataFrame, stage: str) -> None:
     UTF-8 CSV under ``stage/clean_lines``.
 
     The typed lines feed both reports and the clean lines, so they are cleaned
-    once and kept (memory, spilling to disk) while the three outputs are written.
+    once and kept (memory, spilling to disk) while the three outputs are
+    written as concurrent jobs.
     """
     typed = cleaning.typed_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_reports(typed, f"{stage}/reports")
-        write_staged_csv(cleaning.clean_typed(typed), f"{stage}/clean_lines")
+        typed.count()
+        writes = [
+            lambda: cleaning.invalid_order_dates(typed).write.mode("overwrite").parquet(
+                f"{stage}/reports/invalid_order_dates"),
+            lambda: cleaning.invalid_regions(typed).write.mode("overwrite").parquet(
+                f"{stage}/reports/invalid_regions"),
+            lambda: write_staged_csv(cleaning.clean_typed(typed), f"{stage}/clean_lines"),
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
     finally:
         typed.unpersist()
 
