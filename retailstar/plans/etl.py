@@ -133,6 +133,24 @@ def transform(raw: DataFrame, stage: str) -> None:
         typed.unpersist()
 
 
+def _load_with_reports(
+    wh: Warehouse, raw: DataFrame, report_dir: str | None
+) -> list[tuple[str, int, int, int]]:
+    """Load ``raw`` lines into ``wh``; with ``report_dir``, write the two reports first.
+
+    With reports, the typed lines are cleaned once and kept for both the
+    reports and the load, which then reads them instead of caching a second copy.
+    """
+    if not report_dir:
+        return load_batch(wh, cleaning.clean_lines(raw))
+    typed = cleaning.typed_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_reports(typed, report_dir)
+        return load_batch(wh, cleaning.clean_typed(typed), cache_lines=False)
+    finally:
+        typed.unpersist()
+
+
 def build_warehouse(
     spark: SparkSession, raw: DataFrame, root: str, report_dir: str | None = None
 ) -> DataFrame:
@@ -141,10 +159,7 @@ def build_warehouse(
     Returns ``table_name, row_count``.  ``root`` should be a new folder; an
     existing warehouse there is only added to, never replaced.
     """
-    if report_dir:
-        write_reports(cleaning.typed_lines(raw), report_dir)
-    wh = Warehouse(spark, root)
-    stats = load_batch(wh, cleaning.clean_lines(raw))
+    stats = _load_with_reports(Warehouse(spark, root), raw, report_dir)
     rows = [(name, after) for name, _, _, after in stats]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
@@ -158,9 +173,7 @@ def refresh_warehouse(
     including duplicates and orphans, never change; corrections in the lines to
     stored keys are ignored.
     """
-    if report_dir:
-        write_reports(cleaning.typed_lines(raw), report_dir)
-    return stats_frame(spark, load_batch(wh, cleaning.clean_lines(raw)))
+    return stats_frame(spark, _load_with_reports(wh, raw, report_dir))
 
 
 def daily_etl_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, stage: str) -> DataFrame:
