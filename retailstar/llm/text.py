@@ -97,21 +97,27 @@ class Words:
         return len(self.start)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word with A-Z lower-cased: a polynomial over random byte values.
-
-        The terms use the powers of a byte's place in its slice; the power of the word's own start
-        is then divided out, so that equal words get equal hashes wherever they stand.
-        """
-        values, parts, at = _BYTE_VALUES * self.is_word, [], 0
-        while at < len(self):
-            begin = self.start[at]
-            to = max(at + 1, int(np.searchsorted(self.start, begin + BLOCK_BYTES)))
-            end = self.start[to] if to < len(self) else len(self.data)
-            powers, inverses = _powers(end - begin)
-            sums = np.add.reduceat(values[self.data[begin:end]] * powers[: end - begin], self.start[at:to] - begin)
-            parts.append(mix(sums * inverses[self.start[at:to] - begin]))
-            at = to
-        return np.concatenate(parts) if parts else np.empty(0, np.uint64)
+        """A 64-bit hash of each word with A-Z lower-cased."""
+        return span_hashes(self.data, self.start, _LOWER_VALUES * self.is_word)
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hash the spans that begin at ``start`` (each ends at the next): a polynomial over byte values.
+
+    The terms use the powers of a byte's place in its slice; the power of the span's own start is
+    then divided out, so that equal spans get equal hashes wherever they stand.  Bytes of value 0
+    leave no trace at a span's end.
+    """
+    parts, at = [], 0
+    while at < len(start):
+        begin = start[at]
+        to = max(at + 1, int(np.searchsorted(start, begin + BLOCK_BYTES)))
+        end = start[to] if to < len(start) else len(data)
+        powers, inverses = _powers(end - begin)
+        sums = np.add.reduceat(values[data[begin:end]] * powers[: end - begin], start[at:to] - begin)
+        parts.append(mix(sums * inverses[start[at:to] - begin]))
+        at = to
+    return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
 @lru_cache(maxsize=2)
@@ -125,9 +131,5 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _power_table(max(2 * BLOCK_BYTES, 1 << int(n - 1).bit_length()))
 
 
-_BYTE_VALUES = lower_ascii(_random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
-
-
-def batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
-    """Record batch of the given columns, cast to ``schema``."""
-    return pa.record_batch([pa.array(c, f.type) if not isinstance(c, pa.Array) else c.cast(f.type) for c, f in zip(columns, schema)], schema=schema)
+BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_LOWER_VALUES = lower_ascii(BYTE_VALUES.copy())
