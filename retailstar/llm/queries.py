@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import decontamination, exact_dedup, packing
+from retailstar.llm import decontamination, exact_dedup, near_dedup, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in training sequences of 2048 tokens."""
     pieces = packing.token_pieces(_table(spark, folder, "documents"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document: the smallest document it is linked with, by 85% of equal three-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
