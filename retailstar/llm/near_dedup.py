@@ -27,11 +27,12 @@ from retailstar.sources.warehouse import scratch_root
 SHINGLE, PERCENT, RECALL = 5, 80, 0.9999
 TOKENS = 128
 """Minwise tokens in a sketch, one byte each."""
-SMALL_NODE = 150
+SMALL_NODE = 2000
 PAIRED_NODE = 8
-"""Up to this size every like pair of a node is a candidate; in larger ones those that join what is surely linked are enough."""
+"""Up to this size every like pair of a node is a candidate; in larger ones those of spanning forests."""
+FORESTS = 3
 SURELY_LIKE = 0.06
-"""An estimate so far above the wanted similarity counts as sure: a document then leaves with its leader."""
+"""So far above the wanted similarity an estimate must be for a document to leave with its leader."""
 ERRORS = 4
 """Standard errors below the wanted similarity at which a pair still counts as a candidate."""
 HASH_BITS = 48
@@ -99,7 +100,7 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return utf8(column)[0].reshape(-1, TOKENS)
 
 
-def _compare_all(least: float, sure: float):
+def _compare_all(least: float):
     """Candidate pairs of each node, from the estimates of all its pairs; the rows come sorted by node."""
 
     def run(batches):
@@ -124,29 +125,35 @@ def _compare_all(least: float, sure: float):
                 found.append(np.stack([like, like + k]))
         for at in np.flatnonzero(np.diff(first) > PAIRED_NODE):
             own = sketch[first[at] : first[at + 1]]
-            found.append(joining_pairs(np.stack([_estimate(own, x) for x in own]), least, sure) + first[at])
+            found.append(joining_pairs(own, least) + first[at])
         a, b = np.concatenate(found, axis=1)
         return pa.RecordBatch.from_arrays([rows["_id"].take(pa.array(a)), rows["_id"].take(pa.array(b))], names=["a", "b"])
 
     return run
 
 
-def joining_pairs(estimate: np.ndarray, least: float, sure: float) -> np.ndarray:
-    """Pairs (2 rows) that decide which members of a node are connected.
+def joining_pairs(sketch: np.ndarray, least: float) -> np.ndarray:
+    """Edge-disjoint maximum spanning forests of a node's members (2 rows), as far as estimates reach ``least``.
 
-    Sure links form groups, of which a spanning tree is enough; between groups every pair of at
-    least ``least`` is needed.
+    At any threshold such a forest connects the same members as all pairs do, so it can stand for
+    them.  Further forests make up for pairs that the full sets then refute.
     """
-    linked, group, tree = estimate >= sure, np.full(len(estimate), -1), []
-    for root in range(len(estimate)):
-        edge = np.array([root]) if group[root] < 0 else np.empty(0, np.int64)
-        group[edge] = root
-        while len(edge):
-            new = np.flatnonzero(linked[edge].any(axis=0) & (group < 0))
-            tree.append(np.stack([edge[linked[edge][:, new].argmax(axis=0)], new]))
-            group[new] = root
-            edge = new
-    return np.concatenate([*tree, np.stack(np.nonzero(np.triu(estimate >= least, 1) & (group[:, None] != group)))], axis=1)
+    n, tree = len(sketch), []
+    for forest in range(FORESTS):
+        best, near, left = np.full(n, -1.0), np.zeros(n, np.int64), np.ones(n, dtype=bool)
+        new, found = 0, []
+        for _ in range(n - 1):
+            left[new] = False
+            estimate = _estimate(sketch, sketch[new])
+            for a, b in tree:
+                estimate[b[a == new]] = estimate[a[b == new]] = -1
+            closer = estimate > best
+            best[closer], near[closer] = estimate[closer], new
+            new = int(np.where(left, best, -2).argmax())
+            if best[new] >= least:
+                found.append((near[new], new))
+        tree.append(np.array(found, np.int64).reshape(-1, 2).T)
+    return np.concatenate(tree, axis=1)
 
 
 def _branch(least: float, like: float, wanted: float):
@@ -189,7 +196,7 @@ def _candidates(sets: DataFrame, wanted: float, kind: str) -> DataFrame:
     found = []
     while True:
         small = level.filter(F.col("count") <= SMALL_NODE).select("node", "_id", "_sketch")
-        found.append(small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_all(least, wanted + SURELY_LIKE), f"a {kind}, b {kind}"))
+        found.append(small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_all(least), f"a {kind}, b {kind}"))
         large = level.filter(F.col("count") > SMALL_NODE).drop("count")
         if large.isEmpty():
             break

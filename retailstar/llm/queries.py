@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import decontamination, exact_dedup, near_dedup, packing
+from retailstar.llm import chat, decontamination, exact_dedup, language, near_dedup, packing, url_filter
+from retailstar.llm.sequences import crc_remainder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +37,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document: the smallest document it is linked with, by 85% of equal three-word shingles."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a fifth of them is held out from fitting."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", (crc_remainder("doc_id", 5) == 0).alias("held_out"))
+    found = language.languages(docs, language.fit_documents(docs.filter("not held_out")))
+    return found.select("doc_id", (crc_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules and, where none fits, by what the rules' URLs look like."""
+    rules = [
+        url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1"),
+        url_filter.Rule("allow", "com", "/fr/"), url_filter.Rule("block", "com", "/de/"),
+    ]
+    return url_filter.judge(_table(spark, folder, "pages"), rules)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and read them back: digests of the turns and of the text that a model is trained to say."""
+    rows = chat.format_conversations(turns)
+    said = F.array_join(F.transform("loss_spans", lambda s: chat.unescaped(F.substring(F.col("formatted"), s.start + 1, s.length))), "")
+    rows = rows.select("conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"), said.alias("said"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
+    return rows.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written.cast("binary"), 256).alias("turns_sha256"),
+        F.length("said").cast("long").alias("loss_chars"), F.sha2(F.col("said").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
