@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.sequences import time_major
+from retailstar.llm.sequences import sample, time_major
 from retailstar.llm.text import Words, blocks, mix, utf8
 
 TRAINING_DOCUMENTS = 2000
 """Labelled documents that the model is fitted on: those with the smallest hash of their id."""
 BUCKETS = 1 << 18
 UNKNOWN = "und"
+BLOCK = 1 << 22
+"""Text bytes labelled at once."""
 _TRIGRAMS, _WINDOW, _EPOCHS = 6, 48, 3
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[97:123] = _LETTERS[65:91] = _LETTERS[128:] = True
@@ -83,7 +85,7 @@ class Model:
         if len(words) and self.labels:
             hashes = words.hashes()
             _, one, kind = np.unique(hashes, return_index=True, return_inverse=True)
-            scores = self.weights[features(words, hashes, one)].sum(axis=1)[kind]
+            scores = sum(self.weights[f] for f in features(words, hashes, one).T)[kind]
             by_word, _ = marginals(scores, words.first, self.transition)
             filled = np.flatnonzero(np.diff(words.first))
             share[filled] = np.add.reduceat(by_word, words.first[:-1][filled]) / np.diff(words.first)[filled, None]
@@ -132,9 +134,9 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Model:
 
 def fit_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang", documents: int = TRAINING_DOCUMENTS) -> Model:
     """Fit on at most ``documents`` rows that have a text and a language."""
-    order = F.xxhash64(F.col(id).cast("string"), F.lit(17))
-    sample = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).orderBy(order).limit(documents).select(text, language).toArrow()
-    return fit(sample[0].to_pylist(), sample[1].to_pylist())
+    rows = docs.filter(F.col(text).isNotNull() & F.col(language).isNotNull())
+    rows = sample(rows, F.xxhash64(F.col(id).cast("string"), F.lit(17)), documents).select(text, language).toArrow()
+    return fit(rows[0].to_pylist(), rows[1].to_pylist())
 
 
 def languages(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -146,7 +148,7 @@ def languages(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "te
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for rows in blocks(batches, "_text", 1 << 23):
+        for rows in blocks(batches, "_text", BLOCK):
             language, score = shared.value.predict(rows["_text"])
             yield pa.RecordBatch.from_arrays([rows["_id"], pa.array(language, pa.string()), pa.array(score, pa.float64())], names=[id, "lang_pred", "score"])
 
@@ -161,7 +163,7 @@ def keep_known(docs: DataFrame, model: Model, text: str = "text", least: float =
     def run(batches):
         for rows in batches:
             named = pa.RecordBatch.from_arrays(rows.columns, names=["_text" if i == place else f"c{i}" for i in range(rows.num_columns)])
-            for part in blocks([named], "_text", 1 << 23):
+            for part in blocks([named], "_text", BLOCK):
                 language, score = shared.value.predict(part["_text"])
                 keep = pa.array([x != UNKNOWN and s >= least for x, s in zip(language, score)])
                 yield pa.RecordBatch.from_arrays(part.filter(keep).columns, names=rows.schema.names)

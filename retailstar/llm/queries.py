@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import chat, decontamination, exact_dedup, language, near_dedup, packing, url_filter
+from retailstar.llm import chat, decontamination, exact_dedup, language, language_model, near_dedup, packing, toxicity, url_filter
 from retailstar.llm.sequences import crc_remainder
 
 
@@ -65,3 +65,18 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written.cast("binary"), 256).alias("turns_sha256"),
         F.length("said").cast("long").alias("loss_chars"), F.sha2(F.col("said").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log-likelihood of each document; a fifth of them is held out from learning."""
+    docs, held_out = _table(spark, folder, "documents"), crc_remainder("doc_id", 5) == 1
+    scored = language_model.score_documents(docs, docs.filter(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a third of them is held out from learning."""
+    docs, held_out = _table(spark, folder, "documents"), crc_remainder("doc_id", 3) == 1
+    labelled = docs.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
+    scored = toxicity.toxicity(docs, toxicity.fit_documents(labelled))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,3 +29,9 @@ def time_major(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def crc_remainder(id: str, divisor: int):
     """crc32 of the id as text, modulo ``divisor``: a fixed split of documents into parts."""
     return F.crc32(F.col(id).cast("string").cast("binary")) % divisor
+
+
+def sample(rows: DataFrame, order: Column, most: int) -> DataFrame:
+    """At most ``most`` rows: those that come first by a hash.  Only the hashes are sorted, not the rows."""
+    last = rows.select(order.alias("order")).orderBy("order").limit(most).agg(F.max("order")).first()[0]
+    return rows.filter(order <= F.lit(last)).limit(most)
