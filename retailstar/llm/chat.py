@@ -42,17 +42,18 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     step = nodes.withColumnRenamed("parent", "up").join(known, ["tree", "up"], "left").select(
         "tree", "id", F.when(F.col("known"), F.col("up")).alias("up"), F.lit(1).cast("long").alias("depth"), "score").checkpoint()
     leaves = step.join(step.select("tree", F.col("up").alias("id")), ["tree", "id"], "left_anti").select("tree", "id")
-    reach, messages = [step], step.count()
-    while 2 ** (len(reach) - 1) < messages and not reach[-1].filter("up is not null").isEmpty():
-        ahead = reach[-1].select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("gain"))
-        reach.append(reach[-1].join(ahead, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")).checkpoint())
+    messages, closed, open_ = step.count(), step.filter("up is null"), [step.filter("up is not null")]
+    while 2 ** (len(open_) - 1) < messages and not open_[-1].isEmpty():
+        ahead = open_[-1].unionByName(closed).select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("gain"))
+        moved = open_[-1].join(ahead, ["tree", "up"]).select(
+            "tree", "id", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("score") + F.col("gain")).alias("score")).checkpoint()
+        closed = closed.unionByName(moved.filter("up is null"))
+        open_.append(moved.filter("up is not null"))
     ranked = Window.partitionBy("tree").orderBy((F.col("score") / F.col("depth")).desc(), F.col("depth").desc(), "id")
-    paths = reach[-1].filter("up is null").join(leaves, ["tree", "id"]).withColumn("branch", F.row_number().over(ranked)).filter(F.col("branch") <= branches)
+    paths = closed.join(leaves, ["tree", "id"]).withColumn("branch", F.row_number().over(ranked)).filter(F.col("branch") <= branches)
     paths = paths.select("tree", "branch", "id", F.col("depth").alias("place"))
-    for k, table in reversed(list(enumerate(reach[:-1]))):  # everything 2**k above what is on a path is on it too
-        above = paths.join(table.select("tree", "id", "up"), ["tree", "id"]).filter("up is not null")
+    for k, table in reversed(list(enumerate(open_))):  # everything 2**k above what is on a path is on it too
+        above = paths.join(table.select("tree", "id", "up"), ["tree", "id"])
         paths = paths.union(above.select("tree", "branch", F.col("up").alias("id"), F.col("place") - 2**k)).checkpoint()
     return paths
 

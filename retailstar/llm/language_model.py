@@ -138,9 +138,21 @@ def train(classes: np.ndarray, first: np.ndarray, seed: int = 1) -> dict[str, np
     return w
 
 
+def _least_count(counts: DataFrame) -> int:
+    """The count from which on there are at most ``FREQUENT`` tokens; counts are told apart to within 1%."""
+    step = F.when(F.col("n") < 128, F.col("n")).otherwise(F.floor(F.log(F.col("n") / 128) * 100) + 128)
+    found, seen = 1 << 62, 0
+    for row in sorted(counts.groupBy(step.alias("step")).agg(F.min("n").alias("n"), F.count("*").alias("tokens")).collect(), reverse=True):
+        seen += row.tokens
+        if seen > FREQUENT:
+            break
+        found = row.n
+    return found
+
+
 def _build(counts: DataFrame, texts: pa.Array) -> Model:
     """Choose the classes from the counts, and fit the network on the given texts."""
-    frequent = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toArrow()
+    frequent = counts.filter(F.col("n") >= _least_count(counts)).select("token", "ending", "n").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     token, ending, n = (frequent[c].to_numpy() for c in ("token", "ending", "n"))
     own = np.where(np.arange(len(token)) < OWN, np.arange(len(token)), -1)
     totals = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toArrow()  # at most 65,536 rows
