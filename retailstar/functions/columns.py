@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from retailstar.schema import MISSING_TEXT, MISSING_TOKENS
 
 # Whole text is month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 # Plain signed decimal with an optional exponent, optionally padded with spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
 # ISO calendar day as written by the staging CSV.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -39,11 +39,6 @@ def parse_mdy_date(c: str | Column) -> Column:
     return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, "M/d/yyyy"))
 
 
-def as_date(c: str | Column) -> Column:
-    """Timestamp or date cut to a calendar date, NULL kept."""
-    return col(c).cast("date")
-
-
 def in_date_range(d: str | Column, first_year: int, last_year: int) -> Column:
     """The date when its year lies in ``[first_year, last_year]``, else NULL."""
     d = col(d)

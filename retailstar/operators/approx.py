@@ -41,7 +41,7 @@ def approx_delivery_time_quantiles(wh: Warehouse, accuracy: int = 10_000) -> Dat
     """
     ages = delivery_ages(wh["fact_shipping"]).select("ship_mode_id", "delivery_days")
     joined = join_dimension(ages, wh["dim_shipmode"], "ship_mode_id", "ship_mode_id",
-                            ("ship_mode",), small=True)
+                            ("ship_mode",))
     q = F.percentile_approx("delivery_days", [0.5, 0.9], accuracy)
     return joined.groupBy("ship_mode").agg(q.alias("_q")).select(
         "ship_mode", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -20,7 +20,6 @@ from retailstar.functions.columns import (
     warehouse_text,
 )
 from retailstar.operators import cleaning
-from retailstar.operators.joins import broadcast_if_small
 from retailstar.operators.keys import foreign_key_violations as fk_violations
 from retailstar.operators.keys import primary_key_violations as pk_violations
 from retailstar.operators.star import date_attributes, fact_sales, first_lines
@@ -292,9 +291,8 @@ def sales_star_join(wh: Warehouse) -> DataFrame:
     f = wh["fact_sales"]
     cust = wh["dim_customer"].select("customer_id", "customer_name", "segment")
     prod = wh["dim_product"].select("product_id", "product_name", "category")
-    reg = broadcast_if_small(wh["dim_region"].select("region_id", "region"))
-    dates = broadcast_if_small(
-        wh["dim_date"].select(F.col("date_id").alias("order_date"), "year", "month"))
+    reg = wh["dim_region"].select("region_id", "region")
+    dates = wh["dim_date"].select(F.col("date_id").alias("order_date"), "year", "month")
     joined = f.join(reg, "region_id").join(dates, "order_date").join(cust, "customer_id").join(
         prod, "product_id")
     return joined.select("order_id", "customer_name", "segment", "product_name", "category",

@@ -9,8 +9,8 @@ Plan shape: the fact is first aggregated by its join key (partial aggregation
 happens before the shuffle), then joined to the dimension and aggregated again
 by the dimension attribute.  Summing per key and then summing the per-key sums
 of every matching dimension row gives exactly the sum over the joined rows, so
-the join sees one row per key instead of one row per fact row.  A dimension is
-broadcast only after counting that it is small; otherwise the join shuffles.
+the join sees one row per key instead of one row per fact row.  Spark
+broadcasts a dimension whose files are small.
 """
 
 from __future__ import annotations
@@ -22,39 +22,18 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import calendar_age_days, chart_value, month_label
 from retailstar.operators.cleaning import require_not_null
-from retailstar.operators.joins import join_date, join_dimension
+from retailstar.operators.joins import join_dimension
 from retailstar.schema import TOTAL
 
 Warehouse = Mapping[str, DataFrame]
 
-def sum_by(df: DataFrame, keys: list[str] | str, measure: str, out: str = "total") -> DataFrame:
-    """Sum of ``measure`` per key; a group whose values are all NULL sums to NULL."""
-    keys = [keys] if isinstance(keys, str) else keys
-    return df.groupBy(*keys).agg(F.sum(measure).alias(out))
-
-
-def monthly_sum(df: DataFrame, measure: str, out: str = "total") -> DataFrame:
-    """Sum of ``measure`` per (year, month), in calendar order."""
-    return chronological(sum_by(df, ["year", "month"], measure, out))
-
-
-def avg_by(df: DataFrame, key: str, value: str | Column, out: str = "average") -> DataFrame:
-    """Mean of ``value`` per key, ignoring NULL, as an exact sum divided by the count (a double)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(key).agg((F.sum(v).cast("double") / F.count(v)).alias(out))
-
-
-def chronological(df: DataFrame) -> DataFrame:
-    """Rows ordered by year, then month."""
-    return df.orderBy("year", "month")
-
 
 def _grouped_sum(
     fact: DataFrame, dim: DataFrame, key: str, dim_key: str, group: list[str],
-    measure: str, out: str, small: bool, out_type=TOTAL,
+    measure: str, out: str, out_type=TOTAL,
 ) -> DataFrame:
     per_key = fact.groupBy(key).agg(F.sum(measure).alias("_part"))
-    joined = join_dimension(per_key, dim, key, dim_key, tuple(group), small)
+    joined = join_dimension(per_key, dim, key, dim_key, tuple(group))
     total = F.sum("_part")
     if out_type is not None:
         total = total.cast(out_type)
@@ -64,53 +43,52 @@ def _grouped_sum(
 def sales_by_region(wh: Warehouse) -> DataFrame:
     """Total sales per region name (fact_sales joined to dim_region)."""
     return _grouped_sum(wh["fact_sales"], wh["dim_region"], "region_id", "region_id",
-                        ["region"], "sales", "total_sales", small=True)
+                        ["region"], "sales", "total_sales")
 
 
 def sales_over_time(wh: Warehouse) -> DataFrame:
     """Monthly sales in calendar order (fact_sales.order_date joined to dim_date)."""
     res = _grouped_sum(wh["fact_sales"], wh["dim_date"], "order_date", "date_id",
-                       ["year", "month"], "sales", "total_sales", small=True)
+                       ["year", "month"], "sales", "total_sales")
     return res.orderBy("year", "month")
 
 
 def sales_by_category(wh: Warehouse) -> DataFrame:
     """Total sales per product category (fact_sales joined to dim_product)."""
     return _grouped_sum(wh["fact_sales"], wh["dim_product"], "product_id", "product_id",
-                        ["category"], "sales", "total_sales", small=False)
+                        ["category"], "sales", "total_sales")
 
 
 def quantity_by_segment(wh: Warehouse) -> DataFrame:
     """Units per customer segment (fact_customer_behavior joined to dim_customer)."""
     return _grouped_sum(wh["fact_customer_behavior"], wh["dim_customer"], "customer_id",
                         "customer_id", ["segment"], "quantity", "total_quantity",
-                        small=False, out_type="bigint")
+                        out_type="bigint")
 
 
 def profit_over_time(wh: Warehouse) -> DataFrame:
     """Monthly profit in calendar order (fact_customer_behavior joined to dim_date)."""
     res = _grouped_sum(wh["fact_customer_behavior"], wh["dim_date"], "date_id", "date_id",
-                       ["year", "month"], "profit", "total_profit", small=True)
+                       ["year", "month"], "profit", "total_profit")
     return res.orderBy("year", "month")
 
 
 def sales_by_ship_mode(wh: Warehouse) -> DataFrame:
     """Total sales per ship mode (fact_shipping joined to dim_shipmode)."""
     return _grouped_sum(wh["fact_shipping"], wh["dim_shipmode"], "ship_mode_id",
-                        "ship_mode_id", ["ship_mode"], "sales", "total_sales", small=True)
+                        "ship_mode_id", ["ship_mode"], "sales", "total_sales")
 
 
 def purchase_value_by_segment(wh: Warehouse) -> DataFrame:
     """Total sales per customer segment (fact_customer_behavior joined to dim_customer)."""
     return _grouped_sum(wh["fact_customer_behavior"], wh["dim_customer"], "customer_id",
-                        "customer_id", ["segment"], "sales", "total_purchase_value",
-                        small=False)
+                        "customer_id", ["segment"], "sales", "total_purchase_value")
 
 
 def product_totals(wh: Warehouse) -> DataFrame:
     """Total sales per product name; products that share a name pool together."""
     return _grouped_sum(wh["fact_sales"], wh["dim_product"], "product_id", "product_id",
-                        ["product_name"], "sales", "total_sales", small=False)
+                        ["product_name"], "sales", "total_sales")
 
 
 def top_k(df: DataFrame, measure: str, k: int, tie_break: str) -> DataFrame:
@@ -133,7 +111,7 @@ def _grouped_mean(fact: DataFrame, dim: DataFrame, value: Column, out: str) -> D
     per_key = fact.groupBy("ship_mode_id").agg(
         F.sum(value).alias("_sum"), F.count(value).alias("_n")
     )
-    joined = join_dimension(per_key, dim, "ship_mode_id", "ship_mode_id", ("ship_mode",), True)
+    joined = join_dimension(per_key, dim, "ship_mode_id", "ship_mode_id", ("ship_mode",))
     mean = F.sum("_sum").cast("double") / F.sum("_n")
     return joined.groupBy("ship_mode").agg(mean.alias(out))
 

@@ -1,9 +1,6 @@
-"""Joins of facts to dimensions, broadcasting a side only after checking its size.
+"""Joins of facts to dimensions.
 
-A dimension that does not grow with the data (calendar days, regions, ship
-modes) is broadcast to every task instead of shuffling the fact; the size is
-checked by counting at most a bounded number of its rows, and a side larger
-than the bound is joined with a shuffle instead.
+Dimensions carry no broadcast hint: Spark broadcasts a side whose files are small and shuffles any other.
 """
 
 from __future__ import annotations
@@ -11,38 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large tables.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_dimension(
     fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str | None = None,
-    dim_cols: tuple[str, ...] = (), small: bool = False,
+    dim_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Inner join of a fact to a dimension on one key, keeping the fact columns and ``dim_cols``.
-
-    ``small`` marks a dimension that does not grow with the data (date, region,
-    ship mode); it is broadcast after a size check.
-    """
+    """Inner join of a fact to a dimension on one key, keeping the fact columns and ``dim_cols``."""
     dim_key = dim_key or fact_key
     side = dim.select(F.col(dim_key).alias("_dim_key"), *dim_cols)
-    if small:
-        side = broadcast_if_small(side)
     joined = fact.join(side, fact[fact_key] == side["_dim_key"], "inner")
     return joined.drop("_dim_key")
-
-
-def join_date(fact: DataFrame, dim_date: DataFrame, date_col: str,
-              dim_cols: tuple[str, ...] = ("year", "month")) -> DataFrame:
-    """Inner join of a fact's date column to the date dimension (which is small: one row per calendar day)."""
-    return join_dimension(fact, dim_date, date_col, "date_id", dim_cols, small=True)

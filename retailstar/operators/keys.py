@@ -45,7 +45,6 @@ def insert_if_absent(
     existing: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[str | Column] | None = None,
-    keys_at_most: int | None = None,
 ) -> DataFrame:
     """Rows of ``batch`` whose key does not occur in ``existing``.
 
@@ -55,8 +54,8 @@ def insert_if_absent(
     Stored rows always win, so running the same batch twice adds nothing the
     second time.
 
-    When the batch holds few keys (at most ``KEY_BROADCAST_MAX_ROWS``, checked
-    by counting unless ``keys_at_most`` already bounds it), the batch keys are
+    When the batch holds few keys (at most ``KEY_BROADCAST_MAX_ROWS`` different
+    ones, which are counted first), the batch keys are
     broadcast to filter the stored key column before the anti join, so a daily
     load does not shuffle every stored key.
     """
@@ -64,9 +63,7 @@ def insert_if_absent(
         batch = first_per_key(batch, keys, order_by)
     stored = existing.select(*keys)
     batch_keys = batch.select(*keys).distinct()
-    if keys_at_most is None:
-        keys_at_most = batch_keys.limit(KEY_BROADCAST_MAX_ROWS + 1).count()
-    if keys_at_most <= KEY_BROADCAST_MAX_ROWS:
+    if batch_keys.count() <= KEY_BROADCAST_MAX_ROWS:
         # A batch much smaller than the stored table (a daily load): filter the stored
         # key column map-side against the broadcast batch keys, so it is never shuffled.
         stored = stored.join(F.broadcast(batch_keys), on=list(keys), how="left_semi")

@@ -34,12 +34,12 @@ LOAD_STATS_SCHEMA = "table_name string, rows_before bigint, rows_added bigint, r
 
 
 def _append_new_rows(
-    wh: Warehouse, name: str, rows: DataFrame, rows_at_most: int | None = None
+    wh: Warehouse, name: str, rows: DataFrame
 ) -> tuple[str, int, int, int]:
     """Insert-if-absent append of one table's batch rows; returns (table, before, added, after)."""
     if wh.exists(name):
         before = wh.count(name)
-        new = insert_if_absent(rows, wh.table(name), [primary_key(name)], keys_at_most=rows_at_most)
+        new = insert_if_absent(rows, wh.table(name), [primary_key(name)])
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             added = new.count()
@@ -81,16 +81,15 @@ def load_batch(
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_orders = first.count()
-        n_lines = lines.count() if cache_lines else None
+        first.count()  # fills both caches before the tables are written at the same time
         batch = star_tables(lines, first, order_by)
         done: dict[str, tuple[str, int, int, int]] = {}
-        for group, bound in ((DIMENSIONS, n_lines), (FACTS, n_orders)):
+        for group in (DIMENSIONS, FACTS):
             names = [n for n in group if n in tables]
             if not names:
                 continue
             with ThreadPoolExecutor(max_workers=len(names)) as pool:
-                for stat in pool.map(lambda n: _append_new_rows(wh, n, batch[n], bound), names):
+                for stat in pool.map(lambda n: _append_new_rows(wh, n, batch[n]), names):
                     done[stat[0]] = stat
         return [done[n] for n in tables if n in done]
     finally:

@@ -21,20 +21,8 @@ from retailstar.sources.warehouse import Warehouse, read_snapshot, read_table, r
 
 
 def order_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The raw order lines of a tables folder, spread over all cores if the scan has too few splits."""
-    return spread(spark.read.parquet(f"{tables}/order_lines.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a file scan over the session's default parallelism when it reads fewer files than that.
-
-    Cleaning is CPU-bound per row, and a small table kept in one or a few files
-    (often a single row group each) would otherwise be cleaned by that many
-    tasks.  Scans of many files are left as they are, so large inputs add no
-    shuffle.
-    """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if len(df.inputFiles()) < n else df
+    """The raw order lines of a tables folder, as they are stored."""
+    return spark.read.parquet(f"{tables}/order_lines.parquet")
 
 
 def stored(spark: SparkSession, tables: str, *names: str) -> dict[str, DataFrame]:

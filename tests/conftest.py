@@ -1,27 +1,12 @@
-"""Shared fixtures: one local Spark session and a DuckDB connection over the test tables."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "order_lines", "dim_customer", "dim_product", "dim_date", "dim_region", "dim_shipmode",
-    "fact_customer_behavior", "fact_sales", "fact_shipping",
-]
-
-
-def data_dir(name: str) -> str:
-    """A folder of test tables (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -37,45 +22,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB connection with each table of ``folder`` registered as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return v.normalize()
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(x)) for x in row)
-
-
-def normalized(rows, ordered: bool = False):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return out if ordered else sorted(out, key=_key)
-
-
-def assert_same_rows(spark_df, expected_rows, ordered: bool = False):
-    got = normalized([tuple(r) for r in spark_df.collect()], ordered)
-    exp = normalized(expected_rows, ordered)
-    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
-    for g, e in zip(got, exp):
-        assert g == e, f"row {g} != expected {e}"

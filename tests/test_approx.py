@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_dir, duck
+from expected_tables import data_dir, duck
 from retailstar.plans import jobs
 from retailstar.plans.reference_sql import CLEAN_LINES_CTE
 

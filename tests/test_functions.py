@@ -85,3 +85,9 @@ def test_calendar_age_matches_duckdb_age_on_random_pairs(spark):
     expected = [r[0] for r in con.execute(
         "SELECT epoch(age(b, a)) / 86400 FROM p ORDER BY i").fetchall()]
     assert got == expected
+
+
+def test_line_breaks_and_year_zero_are_not_parsed(spark):
+    df = spark.createDataFrame([("5\n", "1/1/0000"), ("5", "1/1/2020\n")], "n string, d string")
+    got = df.select(parse_decimal("n"), parse_mdy_date("d")).collect()
+    assert [r[0] is None for r in got] == [True, False] and all(r[1] is None for r in got)

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from expected_tables import data_dir
 from retailstar.operators import audits, dashboard
 from retailstar.plans import etl, jobs
 from retailstar.schema import TABLES

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from expected_tables import data_dir
 from retailstar.plans import jobs
 
 LIGHT_JOBS = [
@@ -51,3 +51,8 @@ def test_fact_is_aggregated_before_the_dimension_join(spark):
     text = df._jdf.queryExecution().executedPlan().toString()
     first_join = min(text.find("Join"), len(text))
     assert "HashAggregate" in text[first_join:], "fact side is not aggregated below the join"
+
+
+def test_raw_lines_are_not_shuffled_to_be_cleaned(spark):
+    text = plan_text(jobs.normalize_missing_tokens(spark, data_dir("sf0.001")))
+    assert "RoundRobinPartitioning" not in text and "Exchange" not in text

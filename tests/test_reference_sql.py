@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from expected_tables import assert_same_rows, data_dir, duck
 from retailstar.plans import jobs
 from retailstar.plans.reference_sql import REFERENCE_SQL
 
