@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from retailstar.llm.text import Words, blocks, letters_and_digits, utf8
 
 WINDOW = 10
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 BLOCK_WORDS = 2_000_000
 """Benchmark words in one broadcast block (8 bytes each)."""
 

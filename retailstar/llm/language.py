@@ -21,7 +21,7 @@ TRAINING_DOCUMENTS = 2000
 """Labelled documents that the model is fitted on: those with the smallest hash of their id."""
 BUCKETS = 1 << 18
 UNKNOWN = "und"
-BLOCK = 1 << 22
+BLOCK = 1 << 21
 """Text bytes labelled at once."""
 _TRIGRAMS, _WINDOW, _EPOCHS = 6, 48, 3
 _LETTERS = np.zeros(256, dtype=bool)
