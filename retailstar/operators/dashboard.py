@@ -101,6 +101,14 @@ def top_products(wh: Warehouse, k: int = 10) -> DataFrame:
     return top_k(product_totals(wh), "total_sales", k, "product_name")
 
 
+def top_products_with_ties(wh: Warehouse, k: int = 10) -> DataFrame:
+    """The names with the ``k`` largest total sales and every name tied at the last place; NULL ranks highest."""
+    totals = product_totals(wh)
+    # The least total among the first k; NULL when all of them are NULL, and then no number ranks.
+    least = top_k(totals, "total_sales", k, "product_name").agg(F.min("total_sales")).scalar()
+    return totals.where(F.col("total_sales").isNull() | (F.col("total_sales") >= least))
+
+
 def delivery_ages(fact_shipping: DataFrame) -> DataFrame:
     """Shipping rows with both dates, with their calendar delivery age in days."""
     rows = require_not_null(fact_shipping, ["order_date", "ship_date"])

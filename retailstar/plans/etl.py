@@ -23,6 +23,8 @@ from retailstar.operators.keys import insert_if_absent
 from retailstar.operators.star import SOURCE_ORDER, first_lines, star_tables
 from retailstar.schema import DIMENSIONS, FACTS, TABLES, primary_key
 from retailstar.sources.csv import (
+    SOURCE_ENCODING,
+    read_sales_csv,
     read_staged_csv,
     read_staged_lines,
     write_csv,
@@ -175,6 +177,36 @@ def refresh_warehouse(
     return stats_frame(spark, _load_with_reports(wh, raw, report_dir))
 
 
+def _fingerprint(table: DataFrame) -> tuple:
+    """Row count and two sums of row hashes: equal for tables with the same rows in any order."""
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    sums = [F.sum(F.xxhash64(*part, row).cast("decimal(38,0)")) for part in ([], [F.lit(1)])]
+    return tuple(table.agg(F.count(F.lit(1)), *sums).first())
+
+
+def reload_warehouse(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> DataFrame:
+    """Refresh ``wh`` with the same lines twice and return the second run's row counts.
+
+    Raises an error if the second run added or changed any row.
+    """
+    refresh_warehouse(spark, raw, wh)
+    before = {name: _fingerprint(wh.table(name)) for name in TABLES}
+    second = refresh_warehouse(spark, raw, wh)
+    if changed := [name for name in TABLES if _fingerprint(wh.table(name)) != before[name]]:
+        raise RuntimeError(f"loading the same lines again changed {', '.join(changed)}")
+    return second
+
+
+def load_sales_csv(spark: SparkSession, path: str, root: str, encoding: str = SOURCE_ENCODING) -> DataFrame:
+    """Build a new warehouse under ``root`` from source CSV files; return its sales with product names."""
+    build_warehouse(spark, read_sales_csv(spark, path, encoding), root)
+    wh = Warehouse(spark, root)
+    names = wh.table("dim_product").select("product_id", "product_name")
+    sales = wh.table("fact_sales").join(names, "product_id", "left")
+    return sales.select("order_id", "customer_id", "product_id", "product_name", "region_id", "order_date",
+                        "sales", "quantity", "discount", "profit")
+
+
 def daily_etl_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, stage: str) -> DataFrame:
     """The scheduled daily run: extract, transform and load, each staging its output under ``stage``.
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import approx, audits, cleaning, dashboard, star
-from retailstar.plans import etl
+from retailstar.operators import analysis, approx, audits, cleaning, dashboard, star
+from retailstar.plans import etl, repair
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
 from retailstar.sources import csv as csv_io
@@ -282,6 +282,32 @@ def product_name_collisions(spark: SparkSession, tables: str) -> DataFrame:
     return audits.product_name_collisions(stored(spark, tables, "dim_product")["dim_product"])
 
 
+def repair_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the stored tables with one row per key, quarantining fact rows without their dimension rows."""
+    folder = run_folder(spark, "repair")
+    return repair.repair_warehouse(
+        spark, stored(spark, tables), Warehouse(spark, f"{folder}/warehouse"), f"{folder}/quarantine")
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def current_sales_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales of all order lines by region, category and month with subtotals, resent lines counted once."""
+    return analysis.current_sales_report(order_lines(spark, tables))
+
+
+def customer_value_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Customers scored by how recently, how often and for how much they bought."""
+    return analysis.customer_value_scores(
+        stored(spark, tables, "fact_customer_behavior")["fact_customer_behavior"])
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Products bought in the same order, how often, and how much more than by chance."""
+    return analysis.products_bought_together(order_lines(spark, tables))
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -325,6 +351,11 @@ def top_products(spark: SparkSession, tables: str) -> DataFrame:
     return dashboard.top_products(stored(spark, tables))
 
 
+def top_products_with_ties(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten best-selling product names, with every name tied at the tenth place."""
+    return dashboard.top_products_with_ties(stored(spark, tables))
+
+
 def avg_delivery_time_by_ship_mode(spark: SparkSession, tables: str) -> DataFrame:
     """Mean calendar delivery age per ship mode of the stored warehouse."""
     return dashboard.avg_delivery_time_by_ship_mode(stored(spark, tables))
@@ -378,6 +409,11 @@ def refresh_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     return etl.refresh_warehouse(spark, order_lines(spark, tables), wh)
 
 
+def reload_is_idempotent(spark: SparkSession, tables: str) -> DataFrame:
+    """Refresh a copy of the stored warehouse twice with the same lines; return the second run's counts."""
+    return etl.reload_warehouse(spark, order_lines(spark, tables), _seeded(spark, tables, "reload"))
+
+
 def refreshed_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh a copy of the stored warehouse with the lines, then return the ten series over it."""
     wh = _seeded(spark, tables, "refresh")

@@ -387,6 +387,41 @@ APPEND_WAREHOUSE_TABLE_SQL = (
     "SELECT DISTINCT ship_mode_id, ship_mode_id FROM clean"
 )
 
+TOP_PRODUCTS_WITH_TIES_SQL = (
+    "SELECT product_name, total_sales FROM (SELECT *, rank() OVER (ORDER BY total_sales DESC NULLS FIRST) AS place "
+    "FROM (SELECT p.product_name, CAST(sum(f.sales) AS DECIMAL(28,4)) AS total_sales FROM fact_sales f "
+    "JOIN dim_product p ON f.product_id = p.product_id GROUP BY p.product_name)) WHERE place <= 10"
+)
+CURRENT_SALES_REPORT_SQL = (
+    f"WITH {CLEAN_LINES_CTE}, once AS (SELECT DISTINCT src_file, line_no, order_id, product_id, region, "
+    "coalesce(category, 'nan') AS category, strftime(order_date, '%Y-%m') AS month, quantity, sales, profit FROM clean), "
+    "latest AS (SELECT order_id, product_id, max(src_file) AS src_file FROM once GROUP BY 1, 2) "
+    "SELECT region, category, month, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity, "
+    "CAST(sum(sales) AS DECIMAL(28,4)) AS sales, CAST(sum(profit) AS DECIMAL(28,4)) AS profit FROM once o "
+    "WHERE order_id IS NULL OR product_id IS NULL OR EXISTS (SELECT 1 FROM latest l WHERE l.order_id = o.order_id "
+    "AND l.product_id = o.product_id AND l.src_file = o.src_file) GROUP BY CUBE (region, category, month)"
+)
+CUSTOMER_VALUE_SCORES_SQL = (
+    "WITH c AS (SELECT customer_id, max(date_id) AS last_order, count(DISTINCT order_id) AS orders, "
+    "CAST(sum(coalesce(sales, 0)) AS DECIMAL(28,4)) AS purchase_value "
+    "FROM (SELECT DISTINCT * FROM fact_customer_behavior) GROUP BY 1) SELECT *, "
+    + ", ".join(f"CAST(1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER () AS INTEGER) AS {score}"
+                for score, value in [("recency", "last_order"), ("frequency", "orders"), ("monetary", "purchase_value")])
+    + " FROM c"
+)
+PRODUCTS_BOUGHT_TOGETHER_SQL = (
+    f"WITH {CLEAN_LINES_CTE}, b AS (SELECT DISTINCT order_id, product_id FROM clean "
+    "WHERE order_id IS NOT NULL AND product_id IS NOT NULL), "
+    "n AS (SELECT product_id, count(*) AS n FROM b GROUP BY 1), "
+    "p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders FROM b x "
+    "JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY 1, 2) "
+    "SELECT product_a, product_b, orders, CAST(orders AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM b) "
+    "/ (CAST(a.n AS DOUBLE) * c.n) AS lift FROM p JOIN n a ON a.product_id = product_a JOIN n c ON c.product_id = product_b"
+)
+RELOAD_IS_IDEMPOTENT_SQL = (
+    f"SELECT table_name, rows_after AS rows_before, 0 AS rows_added, rows_after FROM ({REFRESH_WAREHOUSE_SQL})"
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "normalize_missing_tokens": NORMALIZE_MISSING_TOKENS_SQL,
@@ -447,4 +482,9 @@ REFERENCE_SQL = {
     "daily_etl_run": DAILY_ETL_RUN_SQL,
     "incremental_file_ingest": INCREMENTAL_FILE_INGEST_SQL,
     "append_warehouse_table": APPEND_WAREHOUSE_TABLE_SQL,
+    "top_products_with_ties": TOP_PRODUCTS_WITH_TIES_SQL,
+    "current_sales_report": CURRENT_SALES_REPORT_SQL,
+    "customer_value_scores": CUSTOMER_VALUE_SCORES_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "reload_is_idempotent": RELOAD_IS_IDEMPOTENT_SQL,
 }
