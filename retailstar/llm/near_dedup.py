@@ -8,12 +8,17 @@ tokens, so that a family of copies of any size costs a few comparisons each inst
 pair.  Independent trees are repeated until the wanted share of similar pairs has met.  All candidate
 pairs are then confirmed on the full sets.
 
+The first candidates of a node are only as many as can connect it.  Where the full sets leave it in
+several components, one task compares the full sets of all members that have candidates in another
+component, until each such pair is refuted or connected.
+
 Documents with the same set share one representative from the start.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,8 @@ SMALL_NODE = 2000
 PAIRED_NODE = 8
 """Up to this size every like pair of a node is a candidate; in larger ones those of spanning forests."""
 FORESTS = 3
+BLOCK_SHINGLES = 1 << 22
+"""Shingles that a task holds of one node; larger nodes are cut into blocks, and each two blocks compared."""
 SURELY_LIKE = 0.06
 """So far above the wanted similarity an estimate must be for a document to leave with its leader."""
 ERRORS = 4
@@ -100,8 +107,8 @@ def _sketches(column: pa.Array) -> np.ndarray:
     return utf8(column)[0].reshape(-1, TOKENS)
 
 
-def _compare_all(least: float):
-    """Candidate pairs of each node, from the estimates of all its pairs; the rows come sorted by node."""
+def _by_node(pairs):
+    """Apply ``pairs`` to batches of whole nodes; the rows come sorted by node."""
 
     def run(batches):
         held = None
@@ -114,10 +121,26 @@ def _compare_all(least: float):
         if held:
             yield pairs(held)
 
+    return run
+
+
+def _found(rows: pa.RecordBatch, pairs: list[np.ndarray], unfinished: list[int]) -> pa.RecordBatch:
+    """Pairs of places in ``rows`` as ids, then the nodes that have further candidates."""
+    a, b = (pa.array(x) for x in np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1))
+    nothing = pa.nulls(len(unfinished), rows["_id"].type)
+    return pa.RecordBatch.from_arrays([
+        pa.concat_arrays([rows["_id"].take(a), nothing]), pa.concat_arrays([rows["_id"].take(b), nothing]),
+        pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(unfinished, pa.int64())]),
+    ], names=["a", "b", "node"])
+
+
+def _compare_all(least: float):
+    """First candidate pairs of each node, from the estimates of all its pairs."""
+
     def pairs(rows):
         node, sketch = rows["node"].to_numpy(), _sketches(rows["_sketch"])
         first = np.append(np.flatnonzero(np.diff(node, prepend=~node[:1])), len(node))
-        size, found = np.repeat(np.diff(first), np.diff(first)), [np.empty((2, 0), np.int64)]
+        size, found, unfinished = np.repeat(np.diff(first), np.diff(first)), [], []
         for k in range(1, PAIRED_NODE):
             left = np.flatnonzero((node[:-k] == node[k:]) & (size[k:] <= PAIRED_NODE))
             for part in np.array_split(left, len(left) // 50_000 + 1):
@@ -125,26 +148,80 @@ def _compare_all(least: float):
                 found.append(np.stack([like, like + k]))
         for at in np.flatnonzero(np.diff(first) > PAIRED_NODE):
             own = sketch[first[at] : first[at + 1]]
-            found.append(joining_pairs(own, least) + first[at])
-        a, b = np.concatenate(found, axis=1)
-        return pa.RecordBatch.from_arrays([rows["_id"].take(pa.array(a)), rows["_id"].take(pa.array(b))], names=["a", "b"])
-
-    return run
-
-
-def joining_pairs(sketch: np.ndarray, least: float) -> np.ndarray:
-    """Edge-disjoint maximum spanning forests of a node's members (2 rows), as far as estimates reach ``least``.
+            joining, like = joining_pairs(own, least)
+            found.append(joining + first[at])
+            if like > joining.shape[1]:
+                unfinished.append(node[first[at]])
+        return _found(rows, found, unfinished)
+
+    return _by_node(pairs)
+
+
+def _between_components(least: float):
+    """The members of each node that have a candidate in another component (``_part``) of the node."""
+
+    def members(rows):
+        node, part, sketch = rows["node"].to_numpy(), rows["_part"].to_numpy(), _sketches(rows["_sketch"])
+        first, open_ = np.append(np.flatnonzero(np.diff(node, prepend=~node[:1])), len(node)), np.zeros(len(node), dtype=bool)
+        for begin, end in zip(first[:-1], first[1:]):
+            own = part[begin:end]
+            for one in _outside_largest(own):
+                other = begin + np.flatnonzero(own != own[one])
+                like = other[_estimate(sketch[other], sketch[begin + one]) >= least]
+                open_[like] = True
+                open_[begin + one] |= len(like) > 0
+        return rows.select(["node", "_id", "_part"]).filter(pa.array(open_))
+
+    return _by_node(members)
+
+
+def _outside_largest(part: np.ndarray) -> np.ndarray:
+    """Places of all members but those of the largest component: each pair of components has one of them."""
+    _, own, size = np.unique(part, return_inverse=True, return_counts=True)
+    return np.flatnonzero(own != size.argmax())
+
+
+def _connect(percent: int):
+    """Links between the components of each node, from the full sets, until no similar pair lies in two components."""
+
+    def links(rows):
+        node, part, hashes = rows["node"].to_numpy(), rows["_part"].to_numpy().copy(), rows["_hashes"]
+        first, found = np.append(np.flatnonzero(np.diff(node, prepend=~node[:1])), len(node)), []
+        for begin, end in zip(first[:-1], first[1:]):
+            own, sets = part[begin:end], hashes.slice(begin, end - begin)
+            size = sets.value_lengths().to_numpy().astype(np.int64)
+            start = np.cumsum(size) - size
+            different, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+            for one in _outside_largest(own):
+                has = np.zeros(len(different), np.int64)
+                has[code[start[one] : start[one] + size[one]]] = 1
+                common = np.add.reduceat(has[code], start)
+                similar = common * 100 >= (size + size[one] - common) * percent
+                for other in np.flatnonzero(similar & (own != own[one])):
+                    if own[other] != own[one]:
+                        found.append((begin + one, begin + other))
+                        own[own == own[other]] = own[one]
+        a, b = (pa.array(x) for x in np.array(found, np.int64).reshape(-1, 2).T)
+        return pa.RecordBatch.from_arrays([rows["_id"].take(a), rows["_id"].take(b)], names=["a", "b"])
+
+    return _by_node(links)
+
+
+def joining_pairs(sketch: np.ndarray, least: float) -> tuple[np.ndarray, int]:
+    """Edge-disjoint maximum spanning forests of a node's members (2 rows), and how many pairs reach ``least`` in all.
 
     At any threshold such a forest connects the same members as all pairs do, so it can stand for
-    them.  Further forests make up for pairs that the full sets then refute.
+    them.  Further forests make up for most pairs that the full sets then refute.
     """
-    n, tree = len(sketch), []
+    n, tree, like = len(sketch), [], 0
     for forest in range(FORESTS):
         best, near, left = np.full(n, -1.0), np.zeros(n, np.int64), np.ones(n, dtype=bool)
         new, found = 0, []
         for _ in range(n - 1):
             left[new] = False
             estimate = _estimate(sketch, sketch[new])
+            if forest == 0:
+                like += np.count_nonzero(estimate[left] >= least)
             for a, b in tree:
                 estimate[b[a == new]] = estimate[a[b == new]] = -1
             closer = estimate > best
@@ -153,7 +230,7 @@ def joining_pairs(sketch: np.ndarray, least: float) -> np.ndarray:
             if best[new] >= least:
                 found.append((near[new], new))
         tree.append(np.array(found, np.int64).reshape(-1, 2).T)
-    return np.concatenate(tree, axis=1)
+    return np.concatenate(tree, axis=1), like
 
 
 def _branch(least: float, like: float, wanted: float):
@@ -187,35 +264,70 @@ def _branch(least: float, like: float, wanted: float):
     return run
 
 
-def _candidates(sets: DataFrame, wanted: float, kind: str) -> DataFrame:
-    """Pairs of ids (``a`` < ``b``) whose sketches are alike enough, from all trees."""
-    least = wanted - ERRORS * math.sqrt(wanted * (1 - wanted) / TOKENS)
+def _least(wanted: float) -> float:
+    return wanted - ERRORS * math.sqrt(wanted * (1 - wanted) / TOKENS)
+
+
+def _different(pairs: DataFrame) -> DataFrame:
+    return pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _candidates(sets: DataFrame, wanted: float, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(pairs, unfinished) from all trees.
+
+    ``pairs`` of ids (``a`` < ``b``) have sketches that are alike enough.  ``unfinished`` are the members of
+    small nodes with further such pairs.
+    """
+    least = _least(wanted)
     rows = sets.select("_id", F.explode("_roots").alias("node"))
     shared = rows.groupBy("node").count().filter("count > 1")
     level = rows.join(shared, "node").join(sets.select("_id", "_sketch"), "_id").select("node", "_id", "_sketch", "count").checkpoint()
-    found = []
+    found, unfinished = [], []
     while True:
         small = level.filter(F.col("count") <= SMALL_NODE).select("node", "_id", "_sketch")
-        found.append(small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_all(least), f"a {kind}, b {kind}"))
+        compared = small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_all(least), f"a {kind}, b {kind}, node long").checkpoint()
+        found.append(compared.select("a", "b"))
+        unfinished.append(small.join(compared.filter("node is not null").select("node"), "node", "left_semi"))
         large = level.filter(F.col("count") > SMALL_NODE).drop("count")
         if large.isEmpty():
             break
         leader = large.groupBy("node").agg(F.min_by(F.struct("_id", "_sketch"), F.xxhash64("_id", "node")).alias("_first"))
-        led = large.join(leader, "node").select("node", "_id", "_sketch", F.col("_first._id").alias("_leader"), F.col("_first._sketch").alias("_leader_sketch"))
-        branched = led.mapInArrow(_branch(least, wanted + SURELY_LIKE, wanted), f"a {kind}, _id {kind}, node long, _sketch binary").checkpoint()
+        joined = large.join(leader, "node").select("node", "_id", "_sketch", F.col("_first._id").alias("_leader"), F.col("_first._sketch").alias("_leader_sketch"))
+        branched = joined.mapInArrow(_branch(least, wanted + SURELY_LIKE, wanted), f"a {kind}, _id {kind}, node long, _sketch binary").checkpoint()
         found.append(branched.filter("node is null").select("a", F.col("_id").alias("b")))
         rows = branched.filter("node is not null").select("node", "_id", "_sketch")
         level = rows.join(rows.groupBy("node").count().filter("count > 1"), "node").checkpoint()
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-
-
-def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of ids whose full sets are similar, with the share of shingles they have in common."""
+    return _different(_union(found)).checkpoint(), _union(unfinished)
+
+
+def _links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the same documents as all similar pairs which meet in a node."""
+    kind, wanted = sets.schema["_id"].dataType.simpleString(), percent / 100
+    pairs, nodes = _candidates(sets, wanted, kind)
+    links = similar_pairs(docs, pairs, shingle, percent).select("a", "b").checkpoint()
+    if nodes.isEmpty():
+        return links
+    reached = components(links)
+    parts = nodes.join(reached, nodes._id == reached.id, "left").select("node", "_id", "_sketch", F.xxhash64(F.coalesce("component", "_id")).alias("_part"))
+    open_ = parts.repartition("node").sortWithinPartitions("node").mapInArrow(
+        _between_components(_least(wanted)), f"node long, _id {kind}, _part long").checkpoint()
+    sized = open_.join(sets.select("_id", "n_shingles"), "_id")
+    sized = sized.join(sized.groupBy("node").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n")), "node")
+    own = sized.withColumn("i", F.pmod(F.xxhash64("_id"), "n")).withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
+    blocked = own.select(F.xxhash64("node", F.least("i", "j"), F.greatest("i", "j")).alias("node"), "_id", "_part")
+    # Rows that repeat an id may differ in text; any of them can link it, as in the first comparison.
+    full = blocked.join(_full_sets(docs, open_.select("_id").distinct(), shingle), "_id").select("node", "_id", "_part", "_hashes")
+    connected = reached.filter("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return connected.union(full.repartition("node").sortWithinPartitions("node").mapInArrow(_connect(percent), f"a {kind}, b {kind}").checkpoint())
+
+
+def _full_sets(docs: DataFrame, ids: DataFrame, shingle: int) -> DataFrame:
+    """(``_id``, ``_hashes``) of the documents in ``ids``."""
     kind = docs.schema["_id"].dataType.simpleString()
-    ids = pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct()
 
     def run(batches):
         for rows in blocks(batches, "_text"):
@@ -223,7 +335,12 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int)
             yield pa.RecordBatch.from_arrays(
                 [rows["_id"], pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))], names=["_id", "_hashes"])
 
-    sets = docs.join(ids, "_id", "left_semi").mapInArrow(run, f"_id {kind}, _hashes array<long>")
+    return docs.join(ids, "_id", "left_semi").mapInArrow(run, f"_id {kind}, _hashes array<long>")
+
+
+def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of ids whose full sets are similar, with the share of shingles they have in common."""
+    sets = _full_sets(docs, pairs.select(F.col("a").alias("_id")).union(pairs.select("b")).distinct(), shingle)
     left, right = sets.toDF("a", "_left"), sets.toDF("b", "_right")
     common = F.size(F.array_intersect("_left", "_right"))
     joined = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("_left") + F.size("_right") - common).alias("all"))
@@ -250,10 +367,9 @@ def near_duplicates(
     filled = signed.filter("n_shingles > 0 and _id is not null")
     first = Window.partitionBy("_set", "n_shingles").orderBy("_id")
     sets = filled.withColumn("_row", F.row_number().over(first)).filter("_row = 1").drop("_row").checkpoint()
-    links = similar_pairs(docs, _candidates(sets, wanted, kind), shingle, percent)
     same = filled.join(sets.select("_set", "n_shingles", F.col("_id").alias("_first")), ["_set", "n_shingles"]).select("_id", "_first")
     twins = same.filter("_id <> _first").select(F.col("_first").alias("a"), F.col("_id").alias("b"))
-    reached = components(links.select("a", "b").union(twins))
+    reached = components(_links(docs, sets, shingle, percent).union(twins))
     return signed.join(reached, signed._id == reached.id, "left").select(
         F.col("_id").alias(id), "n_shingles", F.coalesce("component", "_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("_id"), F.lit(True)).alias("kept"))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from retailstar.llm import near_dedup
 from retailstar.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 
@@ -51,6 +52,24 @@ def test_against_all_pairs(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, w in want.items() if w[2])
 
 
+@pytest.mark.parametrize("small_node,block", [(2000, 1 << 22), (2000, 5000)])
+def test_linked_with_one_of_many(spark, monkeypatch, small_node, block):
+    """Each odd document is linked with one member of a family, and lies just below the limit with all others."""
+    monkeypatch.setattr(near_dedup, "SMALL_NODE", small_node)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block)
+    core, docs = [f"c{i}" for i in range(400)], []
+    for i in range(150):
+        docs.append(core + [f"m{i}_{k}" for k in range(4)])
+    for i in range(12):
+        own = [f"e{i}_{k}" for k in range(70)]
+        docs += [core + own[:6], core + own]
+    docs = [(i, " ".join(words)) for i, words in enumerate(docs)]
+    want = brute_force(docs, 1, 85)
+    assert {w[1] for w in want.values()} == {0}
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    assert {r[0]: tuple(r)[1:] for r in near_duplicates(table, shingle=1, percent=85).collect()} == want
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (2, "a b"), (2, "a b"), (3, "a b"), (None, None)], "doc_id long, text string")
     got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(docs).collect())
