@@ -10,7 +10,8 @@ pairs are then confirmed on the full sets.
 
 The first candidates of a node are only as many as can connect it.  Where the full sets leave it in
 several components, one task compares the full sets of all members that have candidates in another
-component, until each such pair is refuted or connected.
+component, until each such pair is refuted or connected.  What left a large node with its leader is
+compared in the same way with what is near the leader but not connected with it.
 
 Documents with the same set share one representative from the start.
 """
@@ -237,8 +238,10 @@ def _branch(least: float, like: float, wanted: float):
     """Compare documents of large nodes with their leader, and send those not clearly like it to further nodes.
 
     A node selects one token, and a second one so often that a pair of the wanted similarity
-    meets in one further node on average.
+    meets in one further node on average.  Rows with both ``a`` and ``node`` are what is near the leader
+    ``a``: by the triangle inequality nothing else can be linked with a document that left.
     """
+    near = 2 * least + like - wanted - 1
 
     def run(batches):
         for rows in batches:
@@ -248,19 +251,23 @@ def _branch(least: float, like: float, wanted: float):
             estimate = _estimate(sketch, _sketches(rows["_leader_sketch"]))
             pair = np.flatnonzero(estimate >= least)
             nothing = lambda n, kind: pa.nulls(n, kind)
-            id = rows["_id"]
+            id, around = rows["_id"], pa.array(np.flatnonzero(estimate >= near))
             yield pa.RecordBatch.from_arrays(
-                [rows["_leader"].take(pa.array(pair)), id.take(pa.array(pair)), nothing(len(pair), pa.int64()), nothing(len(pair), pa.binary())],
-                names=["a", "_id", "node", "_sketch"])
+                [rows["_leader"].take(around), id.take(around), rows["node"].take(around), rows["_sketch"].take(around), pa.array(estimate >= like).take(around)],
+                names=names)
+            yield pa.RecordBatch.from_arrays(
+                [rows["_leader"].take(pa.array(pair)), id.take(pa.array(pair)), nothing(len(pair), pa.int64()), nothing(len(pair), pa.binary()), nothing(len(pair), pa.bool_())],
+                names=names)
             for k in range(2):
                 choice = mix(node + np.uint64(k + 1))
                 goes = np.flatnonzero((estimate < like) & ((k == 0) | (choice >> np.uint64(40) < (1 / wanted - 1) * (1 << 24))))
                 token = sketch[goes, (choice[goes] % np.uint64(TOKENS)).astype(np.int64)]
                 child = mix(choice[goes] ^ (token.astype(np.uint64) + np.uint64(1))).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [nothing(len(goes), id.type), id.take(pa.array(goes)), pa.array(child), rows["_sketch"].take(pa.array(goes))],
-                    names=["a", "_id", "node", "_sketch"])
+                    [nothing(len(goes), id.type), id.take(pa.array(goes)), pa.array(child), rows["_sketch"].take(pa.array(goes)), nothing(len(goes), pa.bool_())],
+                    names=names)
 
+    names = ["a", "_id", "node", "_sketch", "left"]
     return run
 
 
@@ -276,17 +283,17 @@ def _union(tables: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _candidates(sets: DataFrame, wanted: float, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(pairs, unfinished) from all trees.
+def _candidates(sets: DataFrame, wanted: float, kind: str) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """(pairs, unfinished, led) from all trees.
 
     ``pairs`` of ids (``a`` < ``b``) have sketches that are alike enough.  ``unfinished`` are the members of
-    small nodes with further such pairs.
+    small nodes with further such pairs, and ``led`` what is near the leaders of large nodes.
     """
     least = _least(wanted)
     rows = sets.select("_id", F.explode("_roots").alias("node"))
     shared = rows.groupBy("node").count().filter("count > 1")
     level = rows.join(shared, "node").join(sets.select("_id", "_sketch"), "_id").select("node", "_id", "_sketch", "count").checkpoint()
-    found, unfinished = [], []
+    found, unfinished, led = [], [], []
     while True:
         small = level.filter(F.col("count") <= SMALL_NODE).select("node", "_id", "_sketch")
         compared = small.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_all(least), f"a {kind}, b {kind}, node long").checkpoint()
@@ -297,21 +304,40 @@ def _candidates(sets: DataFrame, wanted: float, kind: str) -> tuple[DataFrame, D
             break
         leader = large.groupBy("node").agg(F.min_by(F.struct("_id", "_sketch"), F.xxhash64("_id", "node")).alias("_first"))
         joined = large.join(leader, "node").select("node", "_id", "_sketch", F.col("_first._id").alias("_leader"), F.col("_first._sketch").alias("_leader_sketch"))
-        branched = joined.mapInArrow(_branch(least, wanted + SURELY_LIKE, wanted), f"a {kind}, _id {kind}, node long, _sketch binary").checkpoint()
+        branched = joined.mapInArrow(_branch(least, wanted + SURELY_LIKE, wanted), f"a {kind}, _id {kind}, node long, _sketch binary, left boolean").checkpoint()
         found.append(branched.filter("node is null").select("a", F.col("_id").alias("b")))
-        rows = branched.filter("node is not null").select("node", "_id", "_sketch")
+        led.append(branched.filter("a is not null and node is not null"))
+        rows = branched.filter("a is null").select("node", "_id", "_sketch")
         level = rows.join(rows.groupBy("node").count().filter("count > 1"), "node").checkpoint()
-    return _different(_union(found)).checkpoint(), _union(unfinished)
+    return _different(_union(found)).checkpoint(), _union(unfinished), _union(led) if led else None
+
+
+def _around_leaders(led: DataFrame, reached: DataFrame) -> DataFrame:
+    """Nodes in which all that left with a leader meets all that is near this leader, but in another component.
+
+    Both sides are cut into blocks, and each two blocks are a node.
+    """
+    leaders = led.select("node", F.col("a").alias("id")).distinct().join(reached, "id", "left").select("node", F.coalesce("component", "id").alias("_first"))
+    rows = led.join(reached, led._id == reached.id, "left").join(leaders, "node").select(
+        "node", "_id", "_sketch", "left", (F.coalesce("component", "_id") != F.col("_first")).alias("apart")).checkpoint()
+    number = lambda side: F.ceil(F.count_if(side) / SMALL_NODE)
+    rows = rows.join(rows.groupBy("node").agg(number(F.col("left")).alias("n_left"), number(F.col("apart")).alias("n_apart")).filter("n_apart > 0"), "node")
+    block, each = lambda n: F.pmod(F.xxhash64("_id"), n), lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    left = rows.filter("left").select("node", "_id", "_sketch", block("n_left").alias("i"), each("n_apart").alias("j"))
+    apart = rows.filter("apart").select("node", "_id", "_sketch", each("n_left").alias("i"), block("n_apart").alias("j"))
+    return left.union(apart).select(F.xxhash64("node", "i", "j").alias("node"), "_id", "_sketch").dropDuplicates(["node", "_id"])
 
 
 def _links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) that connect the same documents as all similar pairs which meet in a node."""
     kind, wanted = sets.schema["_id"].dataType.simpleString(), percent / 100
-    pairs, nodes = _candidates(sets, wanted, kind)
+    pairs, nodes, led = _candidates(sets, wanted, kind)
     links = similar_pairs(docs, pairs, shingle, percent).select("a", "b").checkpoint()
-    if nodes.isEmpty():
+    if led is None and nodes.isEmpty():
         return links
     reached = components(links)
+    if led is not None:
+        nodes = nodes.unionByName(_around_leaders(led, reached))
     parts = nodes.join(reached, nodes._id == reached.id, "left").select("node", "_id", "_sketch", F.xxhash64(F.coalesce("component", "_id")).alias("_part"))
     open_ = parts.repartition("node").sortWithinPartitions("node").mapInArrow(
         _between_components(_least(wanted)), f"node long, _id {kind}, _part long").checkpoint()

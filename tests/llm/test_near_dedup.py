@@ -52,7 +52,7 @@ def test_against_all_pairs(spark, size, percent):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, w in want.items() if w[2])
 
 
-@pytest.mark.parametrize("small_node,block", [(2000, 1 << 22), (2000, 5000)])
+@pytest.mark.parametrize("small_node,block", [(2000, 1 << 22), (40, 5000)])
 def test_linked_with_one_of_many(spark, monkeypatch, small_node, block):
     """Each odd document is linked with one member of a family, and lies just below the limit with all others."""
     monkeypatch.setattr(near_dedup, "SMALL_NODE", small_node)
