@@ -3,7 +3,8 @@
 The output softmax is factored: the network predicts the class of the next token, and the token follows
 from its share of the class.  The most frequent tokens are classes of their own, all others are classed
 by their last two bytes.  Token counts come from all training documents; Spark sums them.  The recurrent
-weights are fitted by truncated backpropagation on a bounded number of documents.
+weights begin with a fit on some documents.  From there each task learns from all training documents of
+its partition by truncated backpropagation, and the weights of the tasks are averaged by their tokens.
 
 Scoring carries the state through the whole document.  The counts of the most frequent tokens are
 broadcast (their number is fixed), those of all others are joined.
@@ -13,6 +14,7 @@ Tokens are words (A-Z lower-cased, split at ASCII white space), and one end per
 
 from __future__ import annotations
 
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +29,7 @@ from retailstar.llm.text import Words, blocks, mix, not_space, utf8
 from retailstar.sources.warehouse import scratch_root
 
 TRAINING_DOCUMENTS = 1500
-"""Documents that the recurrent weights are fitted on, at most.  Counts cover all training documents."""
+"""Documents that the recurrent weights begin with, at most; then they learn from all training documents."""
 FREQUENT = 1 << 18
 """Tokens whose counts are broadcast."""
 OWN, CLASSES, STATES = 96, 256, 24
@@ -35,6 +37,8 @@ OWN, CLASSES, STATES = 96, 256, 24
 END = 1
 """Hash of the end of a document."""
 LANES, STEPS, EPOCHS = 64, 24, 3
+LANE = 1024
+"""Tokens in a lane, at most, before there are more lanes."""
 BLOCK = 1 << 21
 _NOT_SPACE = not_space()
 
@@ -107,19 +111,24 @@ class Model:
         return by_token
 
 
-def train(classes: np.ndarray, first: np.ndarray, seed: int = 1) -> dict[str, np.ndarray]:
-    """Truncated backpropagation: the texts run in parallel lanes, and each window starts from the state the last one left."""
+def train(classes: np.ndarray, first: np.ndarray, seed: int = 1, steps: Adagrad | None = None) -> dict[str, np.ndarray]:
+    """New weights, fitted on the given texts; ``steps`` keeps what is needed to go on."""
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
     w = {"enter": normal(CLASSES + 1, 3 * STATES), "recur": normal(STATES, 3 * STATES), "out": normal(STATES, CLASSES)}
     w["bias"] = np.log(np.bincount(classes, minlength=CLASSES) + 0.1).astype(np.float32)
+    learn(w, steps or Adagrad(0.05), classes, first, EPOCHS)
+    return w
+
+
+def learn(w: dict[str, np.ndarray], steps: Adagrad, classes: np.ndarray, first: np.ndarray, epochs: int = 1) -> None:
+    """Truncated backpropagation: the texts run in parallel lanes, and each window starts from the state the last one left."""
     before = np.concatenate([[CLASSES], classes[:-1]])[: len(classes)]
     before[first[:-1]] = CLASSES
-    lanes = min(LANES, len(classes))
-    length = len(classes) // lanes if lanes else 0
-    seen, target = (x[: lanes * length].reshape(lanes, length).T for x in (before, classes))
-    steps = Adagrad(0.05)
-    for _ in range(EPOCHS if length else 0):
+    lanes = min(max(LANES, len(classes) // LANE), len(classes))
+    length = -(-len(classes) // lanes) if lanes else 0
+    seen, target = (np.resize(x, (lanes, length)).T for x in (before, classes))  # the last lane ends with the first tokens
+    for _ in range(epochs if length else 0):
         state = np.zeros((lanes, STATES), np.float32)
         for at in range(0, length, STEPS):
             x, y = seen[at : at + STEPS], target[at : at + STEPS].ravel()
@@ -135,6 +144,27 @@ def train(classes: np.ndarray, first: np.ndarray, seed: int = 1) -> dict[str, np
             np.add.at(d_enter, x.ravel(), d_inputs.reshape(-1, 3 * STATES))
             for name, gradient in (("out", flat.T @ d), ("bias", d.sum(axis=0)), ("recur", d_recur), ("enter", d_enter)):
                 steps.step(name, w[name], gradient)
+
+
+def learn_everywhere(texts: DataFrame, model: Model, steps: Adagrad) -> dict[str, np.ndarray]:
+    """The model's weights after each partition of ``_text`` went on learning from them, averaged by tokens in Spark."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, steps))
+
+    def run(batches):
+        model, (w, steps), n = shared.value[0], deepcopy((shared.value[0].weights, shared.value[1])), 0
+        for rows in blocks(batches, "_text", BLOCK):
+            hashes, ending, first = tokens(rows["_text"])
+            learn(w, steps, model.look_up(hashes, ending)[1], first)
+            n += len(hashes)
+        if n:
+            flat = np.concatenate([*(x.ravel() for x in w.values()), [1]]).astype(np.float64) * n
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat)], names=["slot", "value"])
+
+    sums = texts.select("_text").mapInArrow(run, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value")).toArrow().sort_by("slot")
+    values, at, w = sums["value"].to_numpy(), 0, {}
+    for name, old in model.weights.items():
+        w[name] = (values[at : at + old.size] / values[-1]).astype(np.float32).reshape(old.shape)
+        at += old.size
     return w
 
 
@@ -150,8 +180,8 @@ def _least_count(counts: DataFrame) -> int:
     return found
 
 
-def _build(counts: DataFrame, texts: pa.Array) -> Model:
-    """Choose the classes from the counts, and fit the network on the given texts."""
+def _build(counts: DataFrame, texts: pa.Array, learned: DataFrame) -> Model:
+    """Choose the classes from the counts, and fit the network on the given texts and then on all of ``learned``."""
     frequent = counts.filter(F.col("n") >= _least_count(counts)).select("token", "ending", "n").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
     token, ending, n = (frequent[c].to_numpy() for c in ("token", "ending", "n"))
     own = np.where(np.arange(len(token)) < OWN, np.arange(len(token)), -1)
@@ -167,7 +197,10 @@ def _build(counts: DataFrame, texts: pa.Array) -> Model:
     order = np.argsort(token)
     model = Model(token[order], n[order], own[order], class_of_ending, np.log10(np.maximum(total, 0.5)), {})
     hashes, endings, first = tokens(texts)
-    model.weights = train(model.look_up(hashes, endings)[1], first)
+    steps = Adagrad(0.05)
+    model.weights = train(model.look_up(hashes, endings)[1], first, steps=steps)
+    if len(hashes):
+        model.weights = learn_everywhere(learned, model, steps)
     return model
 
 
@@ -185,7 +218,7 @@ def score_documents(docs: DataFrame, training: DataFrame, id: str = "doc_id", te
     counts = count_tokens(learned).checkpoint()
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("kinds")).first()
     some = sample(learned, F.xxhash64(F.col("_id").cast("string"), F.lit(23)), documents).select("_text").toArrow() if size.n else None
-    model = _build(counts, some[0].combine_chunks() if some else pa.array([], pa.string()))
+    model = _build(counts, some[0].combine_chunks() if some else pa.array([], pa.string()), learned)
     shared, everything = docs.sparkSession.sparkContext.broadcast(model), np.log10(size.n + 0.5 * (size.kinds + 1))
 
     def run(batches):

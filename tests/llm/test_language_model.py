@@ -55,6 +55,16 @@ def test_scores(spark, monkeypatch):
     assert score_documents(table, training.limit(0)).filter("n_known = 0").count() == len(docs)
 
 
+def test_learns_from_all_documents(spark):
+    """The network begins with a single document, so what follows what can only come from all the others."""
+    rng = random.Random(5)
+    words = [[f"{c}{i}{c}" for i in range(40)] for c in "xy"]
+    docs = [(i, " ".join(rng.choices(words[i % 2], k=40))) for i in range(4000)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(2)
+    rows = score_documents(table.filter("doc_id >= 3800"), table.filter("doc_id < 3800"), documents=1).collect()
+    assert sum(r.score - r.base_score for r in rows) > 0.15 * sum(r.n_tokens for r in rows)
+
+
 def test_chances_sum_to_one():
     """Over all known tokens and an unknown one of each class, after the same beginning."""
     rng = np.random.default_rng(2)
