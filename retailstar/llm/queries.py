@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import chat, decontamination, exact_dedup, language, language_model, near_dedup, packing, toxicity, url_filter
+from retailstar.llm import chat, decontamination, exact_dedup, language, language_model, near_dedup, packing, phrases, toxicity, url_filter, vector_search, whitening
 from retailstar.llm.sequences import crc_remainder
 
 
@@ -80,3 +80,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labelled = docs.join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id").filter(~held_out)
     scored = toxicity.toxicity(docs, toxicity.fit_documents(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading components of each embedding, uncorrelated and of unit variance."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("long").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding: the five others with the highest inner products."""
+    return vector_search.search(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
