@@ -4,7 +4,7 @@ The relation of a level lists every place where a phrase of that length stands t
 It is stored in rows of a few million bytes of text: the number of the phrase at each place, and whether the place
 directly follows the one before in the same piece of text.  The next level
 
-1. keeps the places of frequent phrases (a semi-join by the phrases of each row),
+1. keeps the places of frequent phrases (a semi-join: by a broadcast table while it is small, else by the phrases of each row),
 2. merges each place with the one that directly follows it: two phrases that overlap in all but one word,
 3. counts the longer phrases, first within each row and then by Spark.
 
@@ -26,6 +26,8 @@ from retailstar.sources.warehouse import run_folder
 LONGEST, LEAST, BEST = 5, 100, 2000
 BLOCK = 1 << 23
 """Text bytes in a row of the relations; a longer text is a row of its own."""
+BROADCAST = 1 << 21
+"""Frequent phrases that are broadcast at most, 24 bytes each; more are joined."""
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -33,15 +35,16 @@ _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[32, 9]] = False
 _LOWER = lower_ascii(np.arange(256, dtype=np.uint8))
-_PLACES = "block long, code int, n long, follows binary, codes binary"
+_PLACES = "block long, code int, n long, follows binary, codes binary, pairs binary"
 
 
-def _level(block: int, codes: np.ndarray, follows: np.ndarray, count: np.ndarray, **names: pa.Array) -> list[pa.RecordBatch]:
+def _level(block: int, codes: np.ndarray, follows: np.ndarray, count: np.ndarray, pairs: np.ndarray | None = None, **names: pa.Array) -> list[pa.RecordBatch]:
     """The rows of one block: a line for each phrase in it, then one with all its places."""
     n = len(count)
-    lines = [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(count), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary()), *names.values()]
-    places = [pa.array([block]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), pa.array([np.packbits(follows).tobytes()]), pa.array([codes.astype("<i4").tobytes()])]
-    columns = ["block", "code", "n", "follows", "codes", *names]
+    lines = [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(count), *[pa.nulls(n, pa.binary())] * 3, *names.values()]
+    places = [pa.array([block]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), *(pa.array([x], pa.binary()) for x in (
+        np.packbits(follows).tobytes(), codes.astype("<i4").tobytes(), None if pairs is None else pairs.tobytes()))]
+    columns = ["block", "code", "n", "follows", "codes", "pairs", *names]
     return [pa.RecordBatch.from_arrays(lines, names=columns), pa.RecordBatch.from_arrays([*places, *(pa.nulls(1, a.type) for a in names.values())], names=columns)]
 
 
@@ -65,22 +68,48 @@ def _words(batches):
         block += 1
 
 
-def _longer(batches):
-    """The next level of each row, from its places and the ids of the frequent phrases among them."""
-    for rows in batches:
-        for i in range(len(rows)):
-            frequent = rows["frequent"].slice(i, 1).flatten()
-            code, id = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
-            codes = np.frombuffer(rows["codes"][i].as_py(), "<i4")
-            follows = np.unpackbits(np.frombuffer(rows["follows"][i].as_py(), np.uint8), count=len(codes)).astype(bool)
-            known = np.full(codes.max(initial=0) + 1, -1)
-            known[code] = np.arange(len(code))
-            known = known[codes]
-            second = np.flatnonzero((known[1:] >= 0) & (known[:-1] >= 0) & follows[1:]) + 1
-            pairs, codes, count = np.unique(known[second - 1] * len(id) + known[second], return_inverse=True, return_counts=True)
-            yield from _level(
-                rows["block"][i].as_py(), codes, np.diff(second, prepend=-1) == 1, count,
-                head=pa.array(id[pairs // max(len(id), 1)]), tail=pa.array(id[pairs % max(len(id), 1)]))
+class Frequent:
+    """Ids of frequent phrases by their heads and tails."""
+
+    def __init__(self, head: np.ndarray, tail: np.ndarray, id: np.ndarray):
+        self.heads, self.tails = np.unique(head), np.unique(tail)
+        key = np.searchsorted(self.heads, head) * len(self.tails) + np.searchsorted(self.tails, tail)
+        order = np.argsort(key)
+        self.key, self.id = key[order], id[order]
+
+    def find(self, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the given phrases are frequent, and their ids."""
+        if not len(self.id):
+            return np.empty(0, np.int64), self.id
+        at = [np.minimum(np.searchsorted(known, x), len(known) - 1) for known, x in ((self.heads, head), (self.tails, tail))]
+        key = at[0] * len(self.tails) + at[1]
+        place = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        code = np.flatnonzero((self.heads[at[0]] == head) & (self.tails[at[1]] == tail) & (self.key[place] == key))
+        return code, self.id[place[code]]
+
+
+def _longer(shared=None):
+    """The next level of each row, from its places and the frequent phrases among them: broadcast, or listed in the row."""
+
+    def run(batches):
+        for rows in batches:
+            for i in range(len(rows)):
+                if shared:
+                    code, id = shared.value.find(*np.frombuffer(rows["pairs"][i].as_py(), np.int64).reshape(2, -1))
+                else:
+                    frequent = rows["frequent"].slice(i, 1).flatten()
+                    code, id = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
+                codes = np.frombuffer(rows["codes"][i].as_py(), "<i4")
+                follows = np.unpackbits(np.frombuffer(rows["follows"][i].as_py(), np.uint8), count=len(codes)).astype(bool)
+                known = np.full(codes.max(initial=0) + 1, -1)
+                known[code] = np.arange(len(code))
+                known = known[codes]
+                second = np.flatnonzero((known[1:] >= 0) & (known[:-1] >= 0) & follows[1:]) + 1
+                pairs, codes, count = np.unique(known[second - 1] * len(id) + known[second], return_inverse=True, return_counts=True)
+                pairs = id[np.stack(np.divmod(pairs, max(len(id), 1)))]
+                yield from _level(rows["block"][i].as_py(), codes, np.diff(second, prepend=-1) == 1, count, pairs, head=pa.array(pairs[0]), tail=pa.array(pairs[1]))
+
+    return run
 
 
 def collocations(
@@ -119,9 +148,13 @@ def collocations(
                 F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"))
         levels.append(stored(found.withColumn("id", F.monotonically_increasing_id()), f"frequent{length}"))
         if length < longest:
-            here = lines.join(levels[-1].select(*key, "id"), key).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
-            places = level.filter("code is null").select("block", "follows", "codes").join(here, "block")
-            level, key = stored(places.mapInArrow(_longer, f"{_PLACES}, head long, tail long"), f"places{length + 1}"), ["head", "tail"]
+            places, shared, frequent = level.filter("code is null").select("block", "follows", "codes", "pairs"), None, levels[-1].select(*key, "id")
+            if length > 1 and frequent.count() <= BROADCAST:
+                shared = spark.sparkContext.broadcast(Frequent(*(c.to_numpy() for c in frequent.toArrow().columns)))
+            else:
+                here = lines.join(frequent, key).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
+                places = places.join(here, "block")
+            level, key = stored(places.mapInArrow(_longer(shared), f"{_PLACES}, head long, tail long"), f"places{length + 1}"), ["head", "tail"]
 
     phrases = []
     for length, found in enumerate(levels[1:], 2):

@@ -30,9 +30,10 @@ def exhaustive(docs, longest, least, best):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("block", [1 << 23, 300])
-def test_equals_exhaustive_counts(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, broadcast", [(1 << 23, 1 << 21), (300, 1 << 21), (300, 3)])
+def test_equals_exhaustive_counts(spark, monkeypatch, block, broadcast):
     monkeypatch.setattr(phrases, "BLOCK", block)
+    monkeypatch.setattr(phrases, "BROADCAST", broadcast)
     pick = random.Random(5)
     words, ends = ["a", "B", "b", "the", "of", "Öl", "öl", "new york", "x\ty", "1"], [" ", " ", "  ", ", ", ".\n", "\r\n", "\x0b", " ? "]
     text = lambda n: "".join(pick.choice(words) + pick.choice(ends) for _ in range(n))
