@@ -120,11 +120,6 @@ def stringify(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: warehouse_text(c) for c in cols})
 
 
-def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select columns by source name and rename them (source name -> new name)."""
-    return df.select([F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
-
-
 def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows where every one of ``cols`` is non-NULL."""
     cond = F.lit(True)
@@ -151,13 +146,3 @@ def clean_typed(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         for f in CLEAN_LINE_SCHEMA.fields
     ]
     return out.select(*cols, *[c for c in keep if c in typed.columns])
-
-
-def with_rejection_reasons(typed: DataFrame) -> DataFrame:
-    """Add ``reasons``: the list of faults that make cleaning drop a line (empty for a clean line)."""
-    checks = [
-        F.when(F.col("order_date").isNull(), F.lit("invalid_order_date")),
-        F.when(F.col("ship_date").isNull(), F.lit("invalid_ship_date")),
-        F.when(F.col("region").isNull(), F.lit("missing_region")),
-    ]
-    return typed.withColumn("reasons", F.array_compact(F.array(*checks)))

@@ -27,6 +27,7 @@ from retailstar.sources.csv import (
     read_sales_csv,
     read_staged_csv,
     read_staged_lines,
+    read_text_csv,
     write_csv,
     write_staged_csv,
 )
@@ -229,7 +230,7 @@ def daily_etl_run(spark: SparkSession, raw: DataFrame, wh: Warehouse, stage: str
     stats = load_batch(wh, clean)
 
     metrics = [
-        ("lines_read", spark.read.csv(extracted, header=True).count()),
+        ("lines_read", read_text_csv(spark, extracted, columns).count()),
         ("invalid_order_dates", spark.read.parquet(f"{reports}/invalid_order_dates").count()),
         ("invalid_regions", spark.read.parquet(f"{reports}/invalid_regions").count()),
         ("clean_lines", clean.count()),
@@ -265,8 +266,7 @@ def ingest_new_files(
         n = pending.count()
         if n == 0:
             return 0
-        batch = raw.join(F.broadcast(pending) if max_files is not None else pending,
-                         "src_file", "left_semi")
+        batch = raw.join(pending, "src_file", "left_semi")
         load_batch(wh, cleaning.clean_lines(batch))
         file_summary(batch).write.mode("append").parquet(ledger)
         return n

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import analysis, approx, audits, cleaning, dashboard, star
+from retailstar.operators import analysis, approx, audits, cleaning, dashboard, history, star
 from retailstar.plans import etl, repair
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
@@ -443,3 +443,21 @@ def incremental_file_ingest(spark: SparkSession, tables: str) -> DataFrame:
 def daily_load_replay(spark: SparkSession, tables: str) -> DataFrame:
     """Orders each drop day adds when the days are loaded one at a time into an empty warehouse."""
     return etl.daily_load_replay(order_lines(spark, tables))
+
+
+# ---------------------------------------------------------------- history
+
+
+def attribute_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Versions of each customer's and product's attributes, and what was sold under them."""
+    return history.attribute_history(_clean(spark, tables))
+
+
+def sales_by_valid_segment(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales by year and the segment that customers belonged to on the order date."""
+    return history.sales_by_valid_segment(_clean(spark, tables))
+
+
+def customer_active_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """When each customer was active, with the orders and purchase value of each period."""
+    return history.customer_active_periods(stored(spark, tables, "fact_customer_behavior")["fact_customer_behavior"])

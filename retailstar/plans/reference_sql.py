@@ -423,7 +423,42 @@ RELOAD_IS_IDEMPOTENT_SQL = (
 )
 
 # Query name -> reference SQL.
+_VERSION_COLUMNS = {"customer": ["customer_id", "customer_name", "segment", "state", "region"],
+                    "product": ["product_id", "product_name", "category", "sub_category"]}
+
+
+def _versions(dimension: str) -> str:
+    key, *attrs = _VERSION_COLUMNS[dimension]
+    every = [c for columns in _VERSION_COLUMNS.values() for c in columns[1:]]
+    row = ", ".join(f"coalesce({c}, 'nan')" for c in attrs)
+    named = ", ".join(f"any_value(a[{attrs.index(c) + 1}]) AS {c}" if c in attrs else f"NULL::VARCHAR AS {c}" for c in every)
+    return f"""SELECT '{dimension}' AS dimension, key, min(d) AS valid_from,
+        CAST(lead(min(d)) OVER (PARTITION BY key ORDER BY min(d)) - INTERVAL 1 DAY AS DATE) AS valid_to, {named},
+        CAST(sum(n) AS BIGINT) AS lines, CAST(coalesce(sum(s), 0) AS DECIMAL(28,4)) AS sales
+        FROM (SELECT *, sum(CASE WHEN before IS NOT NULL AND before = a THEN 0 ELSE 1 END) OVER (PARTITION BY key ORDER BY d) AS v
+        FROM (SELECT *, lag(a) OVER (PARTITION BY key ORDER BY d) AS before
+        FROM (SELECT coalesce({key}, 'nan') AS key, order_date AS d, arg_min([{row}], (src_file, line_no)) AS a, count(*) AS n, sum(sales) AS s
+        FROM clean GROUP BY ALL))) GROUP BY key, v"""
+
+
+ATTRIBUTE_HISTORY_SQL = f"WITH {CLEAN_LINES_CTE} {_versions('customer')} UNION ALL {_versions('product')}"
+SALES_BY_VALID_SEGMENT_SQL = (
+    f"WITH {CLEAN_LINES_CTE}, versions AS ({_versions('customer')}) SELECT year(order_date) AS year, v.segment, f.first_segment, "
+    "CAST(coalesce(sum(c.sales), 0) AS DECIMAL(28,4)) AS sales FROM clean c JOIN versions v ON coalesce(c.customer_id, 'nan') = v.key "
+    "AND c.order_date >= v.valid_from AND (v.valid_to IS NULL OR c.order_date <= v.valid_to) "
+    "JOIN (SELECT key, arg_min(segment, valid_from) AS first_segment FROM versions GROUP BY key) f ON f.key = v.key GROUP BY ALL"
+)
+CUSTOMER_ACTIVE_PERIODS_SQL = (
+    "SELECT customer_id, min(d) AS period_start, max(d) AS period_end, count(*) AS orders, CAST(coalesce(sum(sales), 0) AS DECIMAL(28,4)) AS purchase_value "
+    "FROM (SELECT *, sum(CASE WHEN d - before > 90 THEN 1 ELSE 0 END) OVER (PARTITION BY customer_id ORDER BY d, order_id) AS period "
+    "FROM (SELECT *, lag(d) OVER (PARTITION BY customer_id ORDER BY d, order_id) AS before "
+    "FROM (SELECT DISTINCT customer_id, order_id, date_id AS d, sales FROM fact_customer_behavior))) GROUP BY customer_id, period"
+)
+
 REFERENCE_SQL = {
+    "attribute_history": ATTRIBUTE_HISTORY_SQL,
+    "sales_by_valid_segment": SALES_BY_VALID_SEGMENT_SQL,
+    "customer_active_periods": CUSTOMER_ACTIVE_PERIODS_SQL,
     "normalize_missing_tokens": NORMALIZE_MISSING_TOKENS_SQL,
     "parse_line_dates": PARSE_LINE_DATES_SQL,
     "coerce_measures": COERCE_MEASURES_SQL,
