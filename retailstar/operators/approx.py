@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.columns import warehouse_text
@@ -20,6 +20,8 @@ from retailstar.operators.dashboard import delivery_ages
 from retailstar.operators.joins import join_dimension
 
 Warehouse = Mapping[str, DataFrame]
+# Size of a stored customer summary as a power of two: about 0.4% standard error in at most 64 KiB.
+SKETCH_BUCKETS = 16
 
 
 def approx_distinct_customers_by_month(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -59,3 +61,24 @@ def approx_top_products(wh: Warehouse, k: int = 10) -> DataFrame:
     totals = joined.groupBy("product_name").agg(F.sum("_part").alias("total_sales_estimate"))
     return totals.where(F.col("total_sales_estimate").isNotNull()).orderBy(
         F.desc("total_sales_estimate"), F.asc("product_name")).limit(k)
+
+
+def customer_sketches(lines: DataFrame, buckets: int = SKETCH_BUCKETS) -> DataFrame:
+    """One small summary of the buying customers for each order month (``month``, ``customers``), to be stored.
+
+    Summaries of one month from several loads may be stored next to each other: they are merged when read.
+    """
+    month = F.date_format("order_date", "yyyy-MM").alias("month")
+    return lines.groupBy(month).agg(F.hll_sketch_agg(warehouse_text("customer_id"), buckets).alias("customers"))
+
+
+def distinct_customers(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers of every period from one stored month to another, from the summaries alone.
+
+    Each first month takes in the later ones one by one, so a period costs one merge.
+    """
+    months = sketches.groupBy("month").agg(F.hll_union_agg("customers").alias("customers"))
+    every = months.agg(F.collect_list("month")).scalar()  # there are few months
+    periods = months.withColumn("from_month", F.explode(every)).where(F.col("from_month") <= F.col("month"))
+    merged = F.hll_union_agg("customers").over(Window.partitionBy("from_month").orderBy("month"))
+    return periods.select("from_month", F.col("month").alias("to_month"), F.hll_sketch_estimate(merged).cast("double").alias("customers_estimate"))

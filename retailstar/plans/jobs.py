@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import analysis, approx, audits, cleaning, dashboard, history, star
-from retailstar.plans import etl, repair
+from retailstar.operators import accounts, analysis, approx, audits, cleaning, dashboard, history, star
+from retailstar.plans import dashboard_totals, etl, repair
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
 from retailstar.sources import csv as csv_io
@@ -461,3 +461,20 @@ def sales_by_valid_segment(spark: SparkSession, tables: str) -> DataFrame:
 def customer_active_periods(spark: SparkSession, tables: str) -> DataFrame:
     """When each customer was active, with the orders and purchase value of each period."""
     return history.customer_active_periods(stored(spark, tables, "fact_customer_behavior")["fact_customer_behavior"])
+
+
+def dashboard_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the drop files month by month into a copy of the stored warehouse; return the ten series after each month."""
+    return dashboard_totals.monthly_history(spark, order_lines(spark, tables), _seeded(spark, tables, "history"))
+
+
+def distinct_customers_any_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Store one summary of customers per order month, then estimate the distinct customers of every period from them."""
+    folder = run_folder(spark, "customer-sketches")
+    approx.customer_sketches(_clean(spark, tables)).write.parquet(folder)
+    return approx.distinct_customers(spark.read.parquet(folder))
+
+
+def merge_customer_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The buyer of each web shop account."""
+    return accounts.merge_accounts(spark.read.parquet(f"{tables}/customer_account.parquet"))

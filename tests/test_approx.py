@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from expected_tables import data_dir, duck
+from retailstar.operators import approx
+from retailstar.operators.cleaning import clean_lines
 from retailstar.plans import jobs
 from retailstar.plans.reference_sql import CLEAN_LINES_CTE
 
@@ -50,3 +54,20 @@ def test_top_products_estimate(spark):
             assert name in got
     for name, est in got.items():
         assert abs(est - exact[name]) <= 0.01 * abs(exact[name])
+
+
+def test_customers_of_any_period_from_stored_summaries(spark, tmp_path):
+    """Also when each month's summary was stored in two parts."""
+    tables = data_dir("sf0.01")
+    bought = duck(tables).execute(f"WITH {CLEAN_LINES_CTE} SELECT DISTINCT strftime(order_date, '%Y-%m'), coalesce(customer_id, 'nan') FROM clean").fetchall()
+    customers = {}
+    for month, customer in bought:
+        customers.setdefault(month, set()).add(customer)
+    months = sorted(customers)
+    exact = {(a, b): len(set().union(*(customers[m] for m in months[i : j + 1]))) for i, a in enumerate(months) for j, b in enumerate(months) if i <= j}
+    lines = clean_lines(jobs.order_lines(spark, tables))
+    for part in (0, 1):
+        approx.customer_sketches(lines.where(F.col("line_no") % 2 == part)).write.mode("append").parquet(str(tmp_path / "stored"))
+    for found in (approx.distinct_customers(spark.read.parquet(str(tmp_path / "stored"))), jobs.distinct_customers_any_period(spark, tables)):
+        got = {(r.from_month, r.to_month): r.customers_estimate for r in found.collect()}
+        assert set(got) == set(exact) and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
