@@ -1,7 +1,7 @@
 """Log-likelihood of documents under a gated recurrent language model.
 
-The output softmax is factored: the network predicts the class of the next token, and the token follows
-from its share of the class.  The most frequent tokens are classes of their own, all others are classed
+The output softmax is factored twice: the network predicts a group of classes and then the class of the next token
+within it, and the token follows from its share of the class.  The most frequent tokens are classes of their own, all others are classed
 by their last two bytes.  Token counts come from all training documents; Spark sums them.  The recurrent
 weights begin with a fit on some documents.  From there each task learns from all training documents of
 its partition by truncated backpropagation, and the weights of the tasks are averaged by their tokens.
@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.gru import Adagrad, backward, forward
+from retailstar.llm.gru import Adagrad, add_rows, backward, forward
 from retailstar.llm.sequences import sample, time_major
 from retailstar.llm.text import Words, blocks, mix, not_space, utf8
 from retailstar.sources.warehouse import scratch_root
@@ -32,8 +32,8 @@ TRAINING_DOCUMENTS = 1500
 """Documents that the recurrent weights begin with, at most; then they learn from all training documents."""
 FREQUENT = 1 << 18
 """Tokens whose counts are broadcast."""
-OWN, CLASSES, STATES = 96, 256, 24
-"""Classes of a single token, classes in all, and size of the state."""
+OWN, CLASSES, GROUP, STATES = 96, 256, 16, 24
+"""Classes of a single token, classes in all and in a group, and size of the state."""
 END = 1
 """Hash of the end of a document."""
 LANES, STEPS, EPOCHS = 64, 24, 3
@@ -101,22 +101,55 @@ class Model:
             states.append(state)
             at += n
             if at - begun >= 8192 or at == len(order):
-                scores = np.concatenate(states) @ w["out"] + w["bias"]
-                scores -= scores.max(axis=1, keepdims=True)
-                chosen = scores[np.arange(len(scores)), target[begun:at]]
-                result[begun:at] = chosen - np.log(np.exp(scores).sum(axis=1))
+                result[begun:at] = predict(w, np.concatenate(states), target[begun:at])[0]
                 states, begun = [], at
         by_token = np.empty_like(result)
         by_token[order] = result / np.float32(np.log(10))
         return by_token
 
 
+def _softmax(scores: np.ndarray, target: np.ndarray, learning: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """log of the chance of each row's target, and with ``learning`` the gradient of its negative by the scores."""
+    rows = np.arange(len(target))
+    np.clip(scores, -80, 80, out=scores)  # within what a float's exponential can hold
+    chosen, chances = scores[rows, target], np.exp(scores, out=scores)
+    total = chances @ np.ones(chances.shape[1], np.float32)
+    if learning:
+        chances /= total[:, None]
+        chances[rows, target] -= 1
+    return chosen - np.log(total), chances if learning else None
+
+
+def predict(w: dict[str, np.ndarray], states: np.ndarray, target: np.ndarray, learning: bool = False):
+    """log of the chance of each target class after a state, and the gradients of the mean of its negative (states, weights)."""
+    group, member = target // GROUP, target % GROUP
+    order = np.argsort(group.astype(np.int8), kind="stable")
+    bounds = np.searchsorted(group[order], np.arange(CLASSES // GROUP + 1))
+    parts = [slice(a, b) for a, b in zip(bounds, bounds[1:])]
+    within, scores = states[order], np.empty((len(states), GROUP), np.float32)
+    for g, part in enumerate(parts):
+        scores[part] = within[part] @ w["member"][g] + w["member_bias"][g]
+    chance, d_member = _softmax(scores, member[order], learning)
+    result, d_group = _softmax(states @ w["group"] + w["group_bias"], group, learning)
+    result[order] += chance
+    if not learning:
+        return result, None, None
+    d_group /= len(states)
+    d_member /= len(states)
+    d_states = d_group @ w["group"].T
+    d_states[order] += np.concatenate([d_member[part] @ w["member"][g].T for g, part in enumerate(parts)])
+    return result, d_states, {
+        "group": states.T @ d_group, "group_bias": d_group.sum(axis=0),
+        "member": np.stack([within[part].T @ d_member[part] for part in parts]), "member_bias": np.stack([d_member[part].sum(axis=0) for part in parts])}
+
+
 def train(classes: np.ndarray, first: np.ndarray, seed: int = 1, steps: Adagrad | None = None) -> dict[str, np.ndarray]:
     """New weights, fitted on the given texts; ``steps`` keeps what is needed to go on."""
     random = np.random.default_rng(seed)
     normal = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-    w = {"enter": normal(CLASSES + 1, 3 * STATES), "recur": normal(STATES, 3 * STATES), "out": normal(STATES, CLASSES)}
-    w["bias"] = np.log(np.bincount(classes, minlength=CLASSES) + 0.1).astype(np.float32)
+    w = {"enter": normal(CLASSES + 1, 3 * STATES), "recur": normal(STATES, 3 * STATES), "group": normal(STATES, CLASSES // GROUP), "member": normal(CLASSES // GROUP, STATES, GROUP)}
+    seen = np.bincount(classes, minlength=CLASSES).reshape(-1, GROUP) + 0.1
+    w["group_bias"], w["member_bias"] = np.log(seen.sum(axis=1)).astype(np.float32), np.log(seen).astype(np.float32)
     learn(w, steps or Adagrad(0.05), classes, first, EPOCHS)
     return w
 
@@ -134,15 +167,11 @@ def learn(w: dict[str, np.ndarray], steps: Adagrad, classes: np.ndarray, first:
             x, y = seen[at : at + STEPS], target[at : at + STEPS].ravel()
             states, kept = forward(w["enter"][x], w["recur"], state, keep=True)
             state, flat = states[-1], states.reshape(-1, STATES)
-            scores = flat @ w["out"] + w["bias"]
-            d = np.exp(scores - scores.max(axis=1, keepdims=True))
-            d /= d.sum(axis=1, keepdims=True)
-            d[np.arange(len(y)), y] -= 1
-            d /= len(y)
-            d_inputs, d_recur = backward((d @ w["out"].T).reshape(states.shape), w["recur"], kept)
-            d_enter = np.zeros_like(w["enter"])
-            np.add.at(d_enter, x.ravel(), d_inputs.reshape(-1, 3 * STATES))
-            for name, gradient in (("out", flat.T @ d), ("bias", d.sum(axis=0)), ("recur", d_recur), ("enter", d_enter)):
+            _, d_states, gradients = predict(w, flat, y, learning=True)
+            d_inputs, gradients["recur"] = backward(d_states.reshape(states.shape), w["recur"], kept)
+            rows, d_enter = add_rows(x.ravel().astype(np.int16), d_inputs.reshape(-1, 3 * STATES))
+            steps.step("enter", w["enter"], d_enter, rows)
+            for name, gradient in gradients.items():
                 steps.step(name, w[name], gradient)
 
 

@@ -26,6 +26,23 @@ def test_gradient():
             assert abs((change[0] - change[1]) / 0.02 - gradient[at]) < 1e-3
 
 
+def test_gradient_of_predictions():
+    random = np.random.default_rng(1)
+    w = language_model.train(random.integers(0, 256, 500), np.array([0, 500]))
+    w = {name: x.astype(float) for name, x in w.items()}
+    states, target = random.normal(size=(40, language_model.STATES)), random.integers(0, 256, 40)
+    loss = lambda: -language_model.predict(w, states, target)[0].mean()
+    _, d_states, gradients = language_model.predict(w, states, target, learning=True)
+    for values, gradient in [(states, d_states), *((w[name], g) for name, g in gradients.items())]:
+        at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        before = values[at]
+        values[at] = before + 0.01
+        up = loss()
+        values[at] = before - 0.01
+        assert abs((up - loss()) / 0.02 - gradient[at]) < 1e-4 + 0.01 * abs(gradient[at])
+        values[at] = before
+
+
 def test_scores(spark, monkeypatch):
     """With few broadcast counts most tokens take the join; the results must not depend on it."""
     rng = random.Random(1)
