@@ -33,7 +33,7 @@ from retailstar.sources.warehouse import scratch_root
 
 SEQUENCE = 2048
 END = 0
-ENCODED_BYTES = 1 << 20
+ENCODED_BYTES = 1 << 18
 """Text bytes encoded at once."""
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 """Text bytes handled at once; a longer text is a block of its own."""
+HASHED_BYTES = 1 << 16
+"""Bytes hashed at once: the tables of powers are twice as long, or as long as the longest span needs."""
 
 _random = np.random.default_rng(20240229)
 
@@ -111,7 +113,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, values: np.ndarray) -> np.n
     parts, at = [], 0
     while at < len(start):
         begin = start[at]
-        to = max(at + 1, int(np.searchsorted(start, begin + BLOCK_BYTES)))
+        to = max(at + 1, int(np.searchsorted(start, begin + HASHED_BYTES)))
         end = start[to] if to < len(start) else len(data)
         powers, inverses = _powers(end - begin)
         sums = np.add.reduceat(values[data[begin:end]] * powers[: end - begin], start[at:to] - begin)
@@ -128,7 +130,7 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64, at least ``n`` of each."""
-    return _power_table(max(2 * BLOCK_BYTES, 1 << int(n - 1).bit_length()))
+    return _power_table(max(2 * HASHED_BYTES, 1 << int(n - 1).bit_length()))
 
 
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
