@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import accounts, analysis, approx, audits, cleaning, dashboard, history, star
+from retailstar.operators import accounts, analysis, approx, audits, cleaning, dashboard, drivers, history, star
 from retailstar.plans import dashboard_totals, etl, repair
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
@@ -478,3 +478,8 @@ def distinct_customers_any_period(spark: SparkSession, tables: str) -> DataFrame
 def merge_customer_accounts(spark: SparkSession, tables: str) -> DataFrame:
     """The buyer of each web shop account."""
     return accounts.merge_accounts(spark.read.parquet(f"{tables}/customer_account.parquet"))
+
+
+def sales_change_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    """The parts of the business that explain each month's change in sales."""
+    return drivers.change_drivers(drivers.monthly_changes(analysis.current_lines(_clean(spark, tables))))
