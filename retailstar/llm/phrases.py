@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from retailstar.sources.warehouse import run_folder
 LONGEST, LEAST, BEST = 5, 100, 2000
 BLOCK = 1 << 23
 """Text bytes in a row of the relations; a longer text is a row of its own."""
-BROADCAST = 1 << 21
-"""Frequent phrases that are broadcast at most, 24 bytes each; more are joined."""
+BROADCAST = 1 << 26
+"""Bytes of frequent phrases that are broadcast at most; larger tables are joined."""
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -35,19 +36,26 @@ _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[32, 9]] = False
 _LOWER = lower_ascii(np.arange(256, dtype=np.uint8))
-_PLACES = "block long, code int, n long, follows binary, codes binary, pairs binary"
+_PLACES = "block long, code int, n long, follows binary, codes binary, pairs binary, words array<string>"
+_WORDS = pa.list_(pa.string())
 
 
-def _level(block: int, codes: np.ndarray, follows: np.ndarray, count: np.ndarray, pairs: np.ndarray | None = None, **names: pa.Array) -> list[pa.RecordBatch]:
+def _level(block: int, codes: np.ndarray, follows: np.ndarray, count: np.ndarray, pairs: np.ndarray | None = None, words: pa.Array | None = None, **names: pa.Array) -> list[pa.RecordBatch]:
     """The rows of one block: a line for each phrase in it, then one with all its places."""
     n = len(count)
-    lines = [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(count), *[pa.nulls(n, pa.binary())] * 3, *names.values()]
+    lines = [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(count), *[pa.nulls(n, pa.binary())] * 3, pa.nulls(n, _WORDS), *names.values()]
     places = [pa.array([block]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), *(pa.array([x], pa.binary()) for x in (
-        np.packbits(follows).tobytes(), codes.astype("<i4").tobytes(), None if pairs is None else pairs.tobytes()))]
-    columns = ["block", "code", "n", "follows", "codes", "pairs", *names]
+        np.packbits(follows).tobytes(), codes.astype("<i4").tobytes(), None if pairs is None else pairs.tobytes())),
+              pa.nulls(1, _WORDS) if words is None else pa.ListArray.from_arrays([0, len(words)], words)]
+    columns = ["block", "code", "n", "follows", "codes", "pairs", "words", *names]
     return [pa.RecordBatch.from_arrays(lines, names=columns), pa.RecordBatch.from_arrays([*places, *(pa.nulls(1, a.type) for a in names.values())], names=columns)]
 
 
+def _name(word: pa.Array, lang: pa.Array) -> pa.Array:
+    """A word and its language in one text; words hold no tabs."""
+    return pc.binary_join_element_wise(word, lang, "\t")
+
+
 def _words(batches):
     """The first level: the words of each piece of text."""
     block = TaskContext.get().partitionId() << 32
@@ -62,23 +70,37 @@ def _words(batches):
         kinds = max(len(spelled.dictionary), 1)
         both = langs.indices.to_numpy()[words.text].astype(np.int64) * kinds + spelled.indices.to_numpy()
         different, codes, count = np.unique(both, return_inverse=True, return_counts=True)
-        yield from _level(
-            block, codes, np.diff(place, prepend=-1) == 1, count,
-            lang=langs.dictionary.take(pa.array(different // kinds)), word=spelled.dictionary.take(pa.array(different % kinds)).cast(pa.string()))
+        lang, word = langs.dictionary.take(pa.array(different // kinds)), spelled.dictionary.take(pa.array(different % kinds)).cast(pa.string())
+        yield from _level(block, codes, np.diff(place, prepend=-1) == 1, count, words=_name(word, lang), lang=lang, word=word)
         block += 1
 
 
-class Frequent:
+class FrequentWords:
+    """Ids of frequent words by word and language."""
+
+    def __init__(self, lang: pa.Array, word: pa.Array, id: pa.Array):
+        self.names, self.id = _name(word, lang), id.to_numpy()
+
+    def find(self, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Which words of a row are frequent, and their ids."""
+        place = pc.fill_null(pc.index_in(row["words"].flatten(), value_set=self.names), -1).to_numpy()
+        code = np.flatnonzero(place >= 0)
+        return code, self.id[place[code]]
+
+
+class FrequentPhrases:
     """Ids of frequent phrases by their heads and tails."""
 
-    def __init__(self, head: np.ndarray, tail: np.ndarray, id: np.ndarray):
+    def __init__(self, head: pa.Array, tail: pa.Array, id: pa.Array):
+        head, tail, id = head.to_numpy(), tail.to_numpy(), id.to_numpy()
         self.heads, self.tails = np.unique(head), np.unique(tail)
         key = np.searchsorted(self.heads, head) * len(self.tails) + np.searchsorted(self.tails, tail)
         order = np.argsort(key)
         self.key, self.id = key[order], id[order]
 
-    def find(self, head: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the given phrases are frequent, and their ids."""
+    def find(self, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Which phrases of a row are frequent, and their ids."""
+        head, tail = np.frombuffer(row["pairs"][0].as_py(), np.int64).reshape(2, -1)
         if not len(self.id):
             return np.empty(0, np.int64), self.id
         at = [np.minimum(np.searchsorted(known, x), len(known) - 1) for known, x in ((self.heads, head), (self.tails, tail))]
@@ -95,7 +117,7 @@ def _longer(shared=None):
         for rows in batches:
             for i in range(len(rows)):
                 if shared:
-                    code, id = shared.value.find(*np.frombuffer(rows["pairs"][i].as_py(), np.int64).reshape(2, -1))
+                    code, id = shared.value.find(rows.slice(i, 1))
                 else:
                     frequent = rows["frequent"].slice(i, 1).flatten()
                     code, id = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
@@ -148,9 +170,12 @@ def collocations(
                 F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"))
         levels.append(stored(found.withColumn("id", F.monotonically_increasing_id()), f"frequent{length}"))
         if length < longest:
-            places, shared, frequent = level.filter("code is null").select("block", "follows", "codes", "pairs"), None, levels[-1].select(*key, "id")
-            if length > 1 and frequent.count() <= BROADCAST:
-                shared = spark.sparkContext.broadcast(Frequent(*(c.to_numpy() for c in frequent.toArrow().columns)))
+            places, shared, frequent = level.filter("code is null").select("block", "follows", "codes", "pairs", "words"), None, levels[-1].select(*key, "id")
+            size = F.lit(24) if length > 1 else F.octet_length("word") + F.octet_length("lang") + 24
+            if frequent.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] <= BROADCAST:
+                table = frequent.toArrow().combine_chunks()
+                columns = [c.combine_chunks() for c in table.columns]
+                shared = spark.sparkContext.broadcast((FrequentPhrases if length > 1 else FrequentWords)(*columns))
             else:
                 here = lines.join(frequent, key).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
                 places = places.join(here, "block")

@@ -30,7 +30,7 @@ def exhaustive(docs, longest, least, best):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("block, broadcast", [(1 << 23, 1 << 21), (300, 1 << 21), (300, 3)])
+@pytest.mark.parametrize("block, broadcast", [(1 << 23, 1 << 26), (300, 1 << 26), (300, 700)])
 def test_equals_exhaustive_counts(spark, monkeypatch, block, broadcast):
     monkeypatch.setattr(phrases, "BLOCK", block)
     monkeypatch.setattr(phrases, "BROADCAST", broadcast)
