@@ -8,23 +8,29 @@ longest verbatim match and all places where each window of the item occurs.
 Only runs of words that the benchmark also uses can match, so a shard's array holds just those
 runs of at least the shortest window's length; nothing that could match is left out.
 
-Items are sent to the tasks in blocks of a bounded size, and a task searches one block after the
-other, so neither the driver nor a task ever holds the whole benchmark.
+Tasks hash the items and store them in blocks of a bounded size in the checkpoint folder.  A search
+reads one block after the other, so neither the driver nor a task ever holds the whole benchmark.
 """
 
 from __future__ import annotations
 
+import pickle
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.text import Words, blocks, letters_and_digits, utf8
+from retailstar.llm.token_counts import open_path
+from retailstar.sources.warehouse import run_folder
 
 WINDOW = 10
 SHARD_BYTES = 1 << 22
 BLOCK_WORDS = 2_000_000
-"""Benchmark words in one broadcast block (8 bytes each)."""
+"""Benchmark words in one block, at most, but for an item that is longer (some 40 bytes each)."""
 
 _WORD_BYTES = letters_and_digits()
 
@@ -44,21 +50,49 @@ class _Items:
         self.shortest = int(self.need.min()) if len(item) else window
 
 
-def _item_blocks(benchmark: DataFrame, id: str, text: str, window: int, size: int):
-    """Items of the benchmark, read one partition at a time, in blocks of about ``size`` words."""
-    ids, hashes, lengths = [], [], []
-    for row in benchmark.select(F.col(id).cast("string"), text).toLocalIterator():
-        data, offsets = utf8(pa.array([row[1]], pa.string()))
-        found = Words(data, offsets, _WORD_BYTES).hashes()
-        if len(found):
-            ids.append(row[0])
-            hashes.append(found)
-            lengths.append(len(found))
-        if sum(lengths) >= size:
-            yield _Items(ids, np.concatenate(hashes), np.cumsum([0, *lengths]), window)
-            ids, hashes, lengths = [], [], []
-    if ids:
-        yield _Items(ids, np.concatenate(hashes), np.cumsum([0, *lengths]), window)
+def _store_items(benchmark: DataFrame, id: str, text: str, window: int, size: int) -> list[str]:
+    """Write the items in blocks of up to ``size`` words, and return the blocks' paths."""
+    folder = run_folder(benchmark.sparkSession, "benchmark")
+    system, inner = open_path(folder)
+    system.create_dir(inner)
+    rows = benchmark.select(F.col(id).cast("string").alias("id"), F.col(text).alias("_text")).filter("_text is not null")
+    total = rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+
+    def run(batches):
+        system, inner = open_path(folder)
+        paths, ids, hashes, held = [], [], [], 0
+
+        def write():
+            first = np.cumsum([0, *map(len, hashes)])
+            paths.append(f"{inner}/{TaskContext.get().partitionId():05d}-{len(paths):05d}")
+            with system.open_output_stream(paths[-1]) as out:
+                out.write(pickle.dumps(_Items(ids, np.concatenate(hashes), first, window)))
+
+        for part in blocks(batches, "_text", SHARD_BYTES):
+            found = Words(*utf8(part["_text"]), _WORD_BYTES)
+            of_text = np.split(found.hashes(), found.first[1:-1])
+            for item, words in zip(part["id"].to_pylist(), of_text):
+                if ids and held + len(words) > size:
+                    write()
+                    ids, hashes, held = [], [], 0
+                if len(words):
+                    ids.append(item)
+                    hashes.append(words)
+                    held += len(words)
+        if ids:
+            write()
+        yield pa.RecordBatch.from_arrays([pa.array([p.rsplit("/", 1)[-1] for p in paths], pa.string())], names=["name"])
+
+    # A word and what parts it from the next take two bytes at least, so few blocks are left half full.
+    stored = rows.repartition(1 + total // (8 * BLOCK_WORDS)).mapInArrow(run, "name string")
+    return [f"{folder}/{r.name}" for r in stored.collect()]
+
+
+@lru_cache(maxsize=1)
+def _read_items(path: str) -> _Items:
+    system, inner = open_path(path)
+    with system.open_input_stream(inner) as file:
+        return pickle.loads(file.read())
 
 
 def suffix_array(words: np.ndarray, run_end: np.ndarray) -> np.ndarray:
@@ -112,42 +146,53 @@ def _search(found: Words, hashes: np.ndarray, items: _Items):
     order = suffix_array(kept, np.repeat(closing, length + 1))
     kept = np.append(kept, np.int32(0))
 
+    def places(low, high, suffix):
+        """All places in ranges of the array, and the item of the suffix that each range belongs to."""
+        count = high - low
+        at = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        return source[order[at]], np.repeat(items.item[suffix], count)
+
     suffix = np.arange(len(items.item))
     low, high, depth = np.zeros(len(suffix), np.int64), np.full(len(suffix), len(order)), 0
     hits, longest = [], []
+
+    def end_matches(low, high, suffix):
+        """Matches that go no further: each place is kept once for each suffix, however long they are."""
+        whole = items.need[suffix] <= depth
+        place, item = places(low[whole], high[whole], suffix[whole])
+        longest.append((np.full(len(place), depth), place, item))
+
     while len(suffix):
         target = items.words[suffix + depth]
-        low, high = (_bound(kept, order, low, high, depth, target, above) for above in (False, True))
+        narrow, wide = (_bound(kept, order, low, high, depth, target, above) for above in (False, True))
+        end_matches(low, narrow, suffix)
+        end_matches(wide, high, suffix)
         depth += 1
-        live = low < high
-        suffix, low, high = suffix[live], low[live], high[live]
+        live = narrow < wide
+        suffix, low, high = suffix[live], narrow[live], wide[live]
         whole = items.need[suffix] == depth
-        if depth >= items.shortest and len(suffix):
-            # Each range ends where its match does unless the next word narrows it; the deepest entry of a place wins.
-            wanted = whole | (depth > items.need[suffix])
-            count = (high - low)[wanted]
-            of = np.repeat(suffix[wanted], count)
-            place = source[order[np.arange(count.sum()) + np.repeat(low[wanted] - np.cumsum(count) + count, count)]]
-            longest.append((np.full(len(of), depth), place, items.item[of]))
-            fresh = np.repeat(whole[wanted], count)
-            hits.append((place[fresh], np.full(fresh.sum(), depth), items.item[of[fresh]]))
+        if whole.any():
+            place, item = places(low[whole], high[whole], suffix[whole])
+            hits.append((place, np.full(len(place), depth), item))
         more = suffix + depth < items.end[suffix]
+        end_matches(low[~more], high[~more], suffix[~more])
         suffix, low, high = suffix[more], low[more], high[more]
-    join = lambda parts: [np.concatenate(x) for x in zip(*parts)] if parts else None
+    join = lambda parts: [np.concatenate(x) for x in zip(*parts)]
     return (join(hits), join(longest)) if hits else None
 
 
 FIELDS = "n_words long, n_hit long, items array<string>, longest_match long, longest_at long, longest_item string"
 
 
-def _scan(rows: pa.RecordBatch, items_blocks) -> dict[str, list]:
+def _scan(rows: pa.RecordBatch, items_paths: list[str]) -> dict[str, list]:
     """The columns of ``FIELDS`` for a shard of texts."""
     found = Words(*utf8(rows["_text"]), _WORD_BYTES)
     hashes, texts = found.hashes(), len(rows)
     cover = np.zeros(len(found) + 1, np.int64)
     items, best = [set() for _ in range(texts)], [(0, None, None)] * texts
-    for block in items_blocks if len(found) else ():
-        result = _search(found, hashes, block.value)
+    for path in items_paths if len(found) else ():
+        block = _read_items(path)
+        result = _search(found, hashes, block)
         if result is None:
             continue
         (place, length, item), (deep, at, of) = result
@@ -155,12 +200,12 @@ def _scan(rows: pa.RecordBatch, items_blocks) -> dict[str, list]:
         np.add.at(cover, place + length, -1)
         pairs = np.unique(np.stack([found.text[place], item]), axis=1)
         for t, i in pairs.T.tolist():
-            items[t].add(block.value.ids[i])
+            items[t].add(block.ids[i])
         order = np.lexsort([of, at, -deep, found.text[at]])
         text, first = np.unique(found.text[at][order], return_index=True)
         for t, k in zip(text.tolist(), order[first].tolist()):
             if deep[k] > best[t][0]:
-                best[t] = (int(deep[k]), int(at[k] - found.first[t]), block.value.ids[of[k]])
+                best[t] = (int(deep[k]), int(at[k] - found.first[t]), block.ids[of[k]])
     hit = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])[found.first]
     return {
         "n_words": np.diff(found.first), "n_hit": np.diff(hit), "items": [sorted(x for x in s if x is not None) for s in items],
@@ -184,8 +229,7 @@ def find_matches(
     hits but are not listed, repeated items are listed once, and an empty table on either side
     gives rows without hits or no rows.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    items = [broadcast(b) for b in _item_blocks(benchmark, item_id, item_text, window, block_words)]
+    items = _store_items(benchmark, item_id, item_text, window, block_words)
 
     def run(batches):
         for rows in blocks(batches, "_text", SHARD_BYTES):
@@ -208,8 +252,7 @@ def remove_contaminated(
     window: int = WINDOW, block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """The documents, whole rows, that repeat no window of the benchmark.  No row moves between tasks."""
-    broadcast = docs.sparkSession.sparkContext.broadcast
-    items = [broadcast(b) for b in _item_blocks(benchmark, item_id, item_text, window, block_words)]
+    items = _store_items(benchmark, item_id, item_text, window, block_words)
     place = docs.columns.index(text)
 
     def run(batches):

@@ -2,9 +2,13 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from retailstar.llm.decontamination import find_matches, remove_contaminated
+from retailstar.llm.decontamination import _WORD_BYTES, _Items, _search, find_matches, remove_contaminated
+from retailstar.llm.text import Words, utf8
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -54,3 +58,18 @@ def test_empty_tables(spark):
     assert find_matches(docs, bench).select("n_words", "n_hit", "longest_match").collect() == [(2, 0, 0)]
     assert find_matches(docs.limit(0), bench).count() == 0
     assert remove_contaminated(docs, bench).count() == 1
+
+
+def test_memory_of_a_long_item_with_many_copies():
+    """Every place of a match is kept once for each suffix of the item, not once for each word it goes on."""
+    text = pa.array([" ".join(f"w{i}" for i in range(1000))] * 200)
+    found = Words(*utf8(text), _WORD_BYTES)
+    hashes = found.hashes()
+    items = _Items(["a"], hashes[:1000], np.array([0, 1000]), 10)
+    tracemalloc.start()
+    (place, length, _), (deep, at, _) = _search(found, hashes, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(place) == len(at) == 200 * 991 and set(length) == {10}
+    assert sorted(at[deep == 1000]) == list(range(0, 200_000, 1000))
+    assert peak < 200e6
