@@ -93,22 +93,24 @@ def _with_fingerprints(docs: DataFrame, keep: list[str], text: str, primes, dige
     return docs.select(*dict.fromkeys([*keep, text])).mapInArrow(run, fields)
 
 
-def _prints_differ(docs: DataFrame, prints: DataFrame, text: str, primes) -> bool:
-    """Whether any two texts with the same fingerprint and length differ, compared chunk by chunk."""
-    shared = prints.groupBy("_print", "_bytes").count().filter("count > 1").drop("count")
-    texts = _with_fingerprints(docs, [], text, primes, spaced=True).join(shared, ["_print", "_bytes"], "left_semi")
-    chunks = texts.select(
+def _chunk_ranges(docs: DataFrame, text: str, primes) -> DataFrame:
+    """The least and the greatest chunk at each place of all texts with one fingerprint and length.
+
+    Each task reduces its copies of a text to one before anything is shuffled.
+    """
+    chunks = _with_fingerprints(docs, [], text, primes, spaced=True).select(
         "_print", "_bytes",
         F.posexplode(F.transform(
             F.sequence(F.lit(0), F.floor(F.length("_text") / COMPARED_CHUNK).cast("int")),
             lambda i: F.substring(F.col("_text"), i * COMPARED_CHUNK + 1, F.lit(COMPARED_CHUNK)),
         )).alias("place", "chunk"),
     )
-    return not (
-        chunks.groupBy("_print", "_bytes", "place")
-        .agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
-        .filter("least <> greatest").isEmpty()
-    )
+    return chunks.groupBy("_print", "_bytes", "place").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+
+
+def _prints_differ(docs: DataFrame, text: str, primes) -> bool:
+    """Whether any two texts with the same fingerprint and length differ, compared chunk by chunk."""
+    return not _chunk_ranges(docs, text, primes).filter("least <> greatest").isEmpty()
 
 
 def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", primes=PRIMES) -> DataFrame:
@@ -122,9 +124,10 @@ def duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", pr
     docs = docs.select(F.col(id).alias("_id"), F.col(text).alias("text"))
     prints = _with_fingerprints(docs, ["_id"], "text", primes, digest=True).checkpoint()
     key = ["_print", "_bytes"]
-    if _prints_differ(docs, prints, "text", primes):
+    if _prints_differ(docs, "text", primes):
         key.append("_sha")
-    groups = prints.groupBy(*key).agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that the join shuffles both sides anew and Spark can split a group that holds many rows.
+    groups = prints.groupBy(*key).agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size")).checkpoint()
     return prints.join(groups, key).select(
         F.col("_id").alias(id), "keep_id", "group_size",
         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("_sha").alias("text_sha256"),
@@ -136,12 +139,10 @@ def drop_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", pri
 
     Exactly one row of each group of equal texts stays, also when rows repeat or lack an id.
     """
-    scratch_root(docs.sparkSession)
     columns = docs.columns
     named = docs.toDF(*[f"c{i}" for i in range(len(columns))])
     id, text = f"c{columns.index(id)}", f"c{columns.index(text)}"
-    prints = _with_fingerprints(named, [id], text, primes).checkpoint()
-    differ = _prints_differ(named, prints, text, primes)
+    differ = _prints_differ(named, text, primes)
     rows = _with_fingerprints(named, named.columns, text, primes, digest=differ)
     first = Window.partitionBy("_print", "_bytes", *["_sha"] * differ).orderBy(F.col(id).asc_nulls_last())
     return rows.withColumn("_row", F.row_number().over(first)).filter("_row = 1").select(*named.columns).toDF(*columns)

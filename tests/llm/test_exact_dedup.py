@@ -4,7 +4,7 @@ import hashlib
 import re
 
 import pytest
-from retailstar.llm.exact_dedup import BASES, CHUNK, PRIMES, combine, drop_duplicates, duplicate_groups, fingerprint
+from retailstar.llm.exact_dedup import BASES, CHUNK, PRIMES, _chunk_ranges, combine, drop_duplicates, duplicate_groups, fingerprint
 
 ROWS = [
     (5, "a  b\tc"), (3, "a b c"), (9, "a b\n\rc"), (4, " a b c"), (7, None), (6, ""), (8, " "), (2, "\t\n"),
@@ -44,3 +44,10 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in duplicate_groups(docs).collect()) == [
         (0, 0, 2, True), (0, 0, 2, True), (0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True)]
     assert drop_duplicates(docs.limit(0)).count() == duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_copies_meet_before_the_shuffle(spark):
+    """Texts are reduced within each task; whole texts are neither joined nor exchanged as they are."""
+    plan = _chunk_ranges(spark.createDataFrame([(1, "a")], "doc_id long, text string"), "text", PRIMES)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
+    assert "partial_min" in plan[plan.index("Exchange"):]
