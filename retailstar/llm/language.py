@@ -23,7 +23,9 @@ BUCKETS = 1 << 18
 UNKNOWN = "und"
 BLOCK = 1 << 21
 """Text bytes labelled at once."""
-_TRIGRAMS, _WINDOW, _EPOCHS = 6, 48, 3
+LONGEST_WORD = 18
+"""Bytes in a word, at most; longer runs of letters, as in writing without spaces, are cut into several."""
+_WINDOW, _EPOCHS = 48, 3
 _LETTERS = np.zeros(256, dtype=bool)
 _LETTERS[97:123] = _LETTERS[65:91] = _LETTERS[128:] = True
 _LOWER = np.arange(256, dtype=np.uint64)
@@ -31,14 +33,14 @@ _LOWER[65:91] += np.uint64(32)
 
 
 def features(words: Words, hashes: np.ndarray, which: np.ndarray) -> np.ndarray:
-    """Buckets (0: none) of the word itself, its prefixes and suffixes of 1 to 3 bytes and its first trigrams."""
+    """Buckets (0: none) of the word itself, its prefixes and suffixes of 1 to 3 bytes and all its trigrams."""
     start, length = words.start[which], words.length[which]
     byte = lambda at: _LOWER[words.data[np.minimum(at, len(words.data) - 1)]]
-    head, tail = [byte(start + k) for k in range(_TRIGRAMS + 2)], [byte(np.maximum(start + length - 1 - k, 0)) for k in range(3)]
+    head, tail = [byte(start + k) for k in range(LONGEST_WORD)], [byte(np.maximum(start + length - 1 - k, 0)) for k in range(3)]
     code = lambda kind, parts: sum(p << np.uint64(8 * k) for k, p in enumerate(parts)) + np.uint64(kind << 32)
     columns = [hashes[which]]
     columns += [np.where(length >= k, code(k, head[:k]), 0) for k in (1, 2, 3)] + [np.where(length >= k, code(k + 3, tail[:k]), 0) for k in (1, 2, 3)]
-    columns += [np.where(length >= k + 3, code(7, head[k : k + 3]), 0) for k in range(_TRIGRAMS)]
+    columns += [np.where(length >= k + 3, code(7, head[k : k + 3]), 0) for k in range(LONGEST_WORD - 2)]
     found = np.stack(columns, axis=1)
     return np.where(found > 0, mix(found) % np.uint64(BUCKETS - 1) + np.uint64(1), 0).astype(np.int64)
 
@@ -80,7 +82,7 @@ class Model:
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """(language, share of the words) of each text."""
         data, offsets = utf8(column)
-        words = Words(data, offsets, _LETTERS)
+        words = Words(data, offsets, _LETTERS, LONGEST_WORD)
         share = np.zeros((len(column), max(1, len(self.labels))), np.float32)
         if len(words) and self.labels:
             hashes = words.hashes()
@@ -103,7 +105,7 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> Model:
     labels = sorted(set(languages))
     weights = np.zeros((BUCKETS, max(1, len(labels))), np.float32)
     transition, speed = np.zeros((len(labels), len(labels)), np.float32), np.full_like(weights, 1e-2)
-    words = Words(*utf8(pa.array(texts, pa.string())), _LETTERS)
+    words = Words(*utf8(pa.array(texts, pa.string())), _LETTERS, LONGEST_WORD)
     if not len(words):
         return Model(labels, weights, transition)
     hashes = words.hashes()

@@ -405,5 +405,8 @@ def drop_near_duplicates(
     docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT, recall: float = RECALL,
 ) -> DataFrame:
     """The documents, whole rows, without those that a smaller id reaches by links."""
-    dropped = near_duplicates(docs, id, text, shingle, percent, recall).filter("not kept").select(F.col(id)).distinct()
-    return docs.join(dropped, id, "left_anti").select(*docs.columns)
+    columns = docs.columns
+    named = docs.toDF(*[f"c{i}" for i in range(len(columns))])
+    id, text = f"c{columns.index(id)}", f"c{columns.index(text)}"
+    dropped = near_duplicates(named, id, text, shingle, percent, recall).filter("not kept").select(id).distinct()
+    return named.join(dropped, id, "left_anti").select(*named.columns).toDF(*columns)

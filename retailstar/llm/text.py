@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 """Text bytes handled at once; a longer text is a block of its own."""
+BLOCK_ROWS = 1 << 15
 HASHED_BYTES = 1 << 16
 """Bytes hashed at once: the tables of powers are twice as long, or as long as the longest span needs."""
 
@@ -62,13 +63,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(batches, column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows that hold up to ``size`` text bytes, or one row."""
+    """Cut record batches into runs of up to ``BLOCK_ROWS`` rows that hold up to ``size`` text bytes, or one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < len(batch):
             before = ends[at - 1] if at else 0
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            to = min(to, at + BLOCK_ROWS)
             yield batch.slice(at, to - at)
             at = to
 
@@ -77,10 +79,11 @@ class Words:
     """The words of a block of texts.
 
     ``start`` and ``length`` are byte positions, ``first`` holds the number of the first word
-    of each text (and the total at its end), ``text`` the number of the text of each word.
+    of each text (and the total at its end), ``text`` the number of the text of each word.  A run
+    of more than ``longest`` bytes is several words, as in writing without spaces.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray, longest: int | None = None):
         self.data, self.offsets = data, offsets
         inside = is_word[data]
         starts, ends = inside.copy(), inside.copy()
@@ -91,6 +94,11 @@ class Words:
         ends[edges - 1] = inside[edges - 1]
         self.start = np.flatnonzero(starts)
         self.length = np.flatnonzero(ends) + 1 - self.start
+        if longest and self.length.max(initial=0) > longest:
+            parts = -(-self.length // longest)
+            before = longest * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+            self.start = np.repeat(self.start, parts) + before
+            self.length = np.minimum(np.repeat(self.length, parts) - before, longest)
         self.first = np.searchsorted(self.start, offsets)
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(self.first))
         self.is_word = is_word

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.gru import Adagrad, add_rows, backward, forward, sigmoid
-from retailstar.llm.language import BUCKETS, features
+from retailstar.llm.language import BUCKETS, LONGEST_WORD, features
 from retailstar.llm.sequences import sample
 from retailstar.llm.text import Words, blocks, letters_and_digits, utf8
 
@@ -33,7 +33,7 @@ class _Text:
     """The words of a block of texts as inputs, and the windows over them."""
 
     def __init__(self, column: pa.Array):
-        words = Words(*utf8(column), _WORD_BYTES)
+        words = Words(*utf8(column), _WORD_BYTES, LONGEST_WORD)
         hashes = words.hashes()
         _, one, self.kind = np.unique(hashes, return_index=True, return_inverse=True)
         self.word = (hashes[one] >> np.uint64(64 - WORD_BITS)).astype(np.int64)

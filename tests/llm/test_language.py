@@ -4,7 +4,9 @@ import random
 from itertools import product
 
 import numpy as np
-from retailstar.llm.language import fit, fit_documents, keep_known, languages, marginals
+import pyarrow as pa
+from retailstar.llm.language import _LETTERS, LONGEST_WORD, features, fit, fit_documents, keep_known, languages, marginals
+from retailstar.llm.text import Words, utf8
 
 
 def test_marginals_equal_enumeration():
@@ -45,3 +47,17 @@ def test_documents(spark):
     assert kept.schema == docs.schema and kept.count() == len(rows) + 2
     assert languages(docs.limit(0), model).count() == 0
     assert {r.lang_pred for r in languages(docs, fit([], [])).collect()} == {"und"}
+
+
+def test_all_trigrams_are_features():
+    """Also in long words and in writing without spaces, where a whole sentence is one run of letters."""
+    text = "donaudampfschifffahrt 我们今天下午去公园散步然后回家吃晚饭"
+    data, offsets = utf8(pa.array([text]))
+    words = Words(data, offsets, _LETTERS, LONGEST_WORD)
+    assert words.length.max() == LONGEST_WORD and words.length.sum() == len(text.encode()) - 1
+    plain = features(words, words.hashes(), np.arange(len(words)))
+    for at in np.flatnonzero(_LETTERS[data]):
+        changed = data.copy()
+        changed[at] ^= 1
+        other = Words(changed, offsets, _LETTERS, LONGEST_WORD)
+        assert (features(other, other.hashes(), np.arange(len(other)))[:, 7:] != plain[:, 7:]).any()
