@@ -34,7 +34,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has ``tree``, ``id`` (unique in its tree), ``parent`` (null for a root) and ``score``
     (null counts as 0).  A leaf's path is worth the mean score of its messages; ties go to the longer
     path, then to the smaller leaf id.  A message whose parent is missing begins a path; messages that
-    reply to each other in a circle are on none.  Rounds grow with the logarithm of the depth.
+    reply to each other in a circle are on none, nor are those without a tree or id.  Rounds grow with the logarithm of the depth.
     """
     scratch_root(messages.sparkSession)
     nodes = messages.select("tree", "id", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
@@ -93,9 +93,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """Format a table of turns (``conv_id``, ``turn``, ``role``, ``text``): each conversation is a tree of one path.
 
     Turns come in the order of ``turn``; null comes first, and ties are ordered by role and text.  All
-    rows are kept, repeated ones too.
+    rows are kept, repeated ones too; those without a ``conv_id`` form one conversation.
     """
+    # A null inside a struct equals another one, so the joins keep conversations without an id.
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = turns.select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("id"), "role", "text").checkpoint()
+    rows = turns.select(F.struct("conv_id").alias("tree"), F.row_number().over(order).alias("id"), "role", "text").checkpoint()
     links = rows.select("tree", "id", F.when(F.col("id") > 1, F.col("id") - 1).alias("parent"), F.lit(0.0).alias("score"))
-    return format_paths(best_paths(links), rows).withColumnRenamed("tree", "conv_id")
+    return format_paths(best_paths(links), rows).select("tree.conv_id", "branch", "formatted", "loss_spans")

@@ -58,14 +58,15 @@ _CUT_BEFORE = np.zeros(256, dtype=bool)
 _CUT_BEFORE[0x21:0x7F] = _CUT_BEFORE[0xC3:0xE0] = _CUT_BEFORE[0xE4:0xF5] = True  # first bytes of characters, none of them white space
 
 
-def encode(data: np.ndarray, offsets: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, offsets: np.ndarray, path: str, special: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the texts that lie between ``offsets`` of ``data``, and where each text's ids begin.
 
     The vocabulary's pattern always begins a new token at a single space before a visible
-    character.  The texts are cut there, and each different part is encoded once.
+    character.  The texts are cut there, and each different part is encoded once.  Without ``special``,
+    the name of a special token is text like any other.
     """
     encoding, sizes = _encoding(path)
-    if SPECIAL[0].encode() in data.tobytes():  # special tokens may span such places
+    if special and SPECIAL[0].encode() in data.tobytes():  # special tokens may span such places
         texts = [encoding.encode(data[a:b].tobytes().decode(), allowed_special="all") for a, b in zip(offsets, offsets[1:])]
         return np.array([i for ids in texts for i in ids], dtype="<u4"), np.cumsum([0, *map(len, texts)])
     cut = np.append((data[:-1] == 32) & _CUT_BEFORE[data[1:]], False) if len(data) else np.zeros(0, bool)

@@ -55,3 +55,9 @@ def test_round_trip(spark):
     assert digest[2].loss_chars == 6 and digest[2].loss_sha256 == hashlib.sha256("é😀<\\/\\".encode()).hexdigest()
     assert digest[1].n_turns == 3 and digest[3].loss_chars == 0
     assert conversation_digests(turns.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation(spark):
+    turns = spark.createDataFrame([(None, 2, "assistant", "b"), (None, 1, "user", "a"), (7, 1, "user", "c")], "conv_id long, turn long, role string, text string")
+    got = {r.conv_id: r for r in format_conversations(turns).select("conv_id", read_turns("formatted").alias("turns")).collect()}
+    assert {c: [tuple(t) for t in r.turns] for c, r in got.items()} == {None: [("user", "a"), ("assistant", "b")], 7: [("user", "c")]}
