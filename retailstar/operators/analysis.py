@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import warehouse_text
 from retailstar.operators.cleaning import clean_lines
+from retailstar.sources.warehouse import scratch_root
 
 # Value ranges in which customers are ranked side by side, and the score scale.
 RANK_RANGES = 200
@@ -74,14 +75,16 @@ def _score(customers: DataFrame, value: str) -> Column:
 def customer_value_scores(fact_customer_behavior: DataFrame) -> DataFrame:
     """Last order, number of orders and purchase value per customer, each scored from 1 (lowest) to 5.
 
-    Repeated rows of an order count once; customers with equal values get equal scores.
+    Repeated rows of an order count once; customers with equal values get equal scores.  The totals are
+    stored once and read for each score.
     """
+    scratch_root(fact_customer_behavior.sparkSession)
     orders = fact_customer_behavior.select("customer_id", "order_id", "date_id", "sales").distinct()
     customers = orders.groupBy("customer_id").agg(
         F.max("date_id").alias("last_order"),
         F.count_distinct("order_id").alias("orders"),
         F.sum(F.coalesce("sales", F.lit(0).cast("decimal(18,4)"))).alias("purchase_value"),
-    )
+    ).checkpoint()
     scores = {"recency": "last_order", "frequency": "orders", "monetary": "purchase_value"}
     out = customers.withColumns({f"_{name}": _score(customers, value) for name, value in scores.items()})
     reached = {
@@ -92,20 +95,26 @@ def customer_value_scores(fact_customer_behavior: DataFrame) -> DataFrame:
     return out.withColumns(reached).select("customer_id", "last_order", "orders", "purchase_value", *scores)
 
 
+def baskets(raw: DataFrame) -> DataFrame:
+    """The different products (``product_id``) of each ``order_id`` over all its clean lines, stored once."""
+    scratch_root(raw.sparkSession)
+    return clean_lines(raw).select("order_id", "product_id").dropna().distinct().checkpoint()
+
+
 def products_bought_together(raw: DataFrame) -> DataFrame:
     """Pairs of products that share an order, in how many orders, and how much more often than by chance.
 
     An order's products are taken from all its clean lines and count once.  ``lift`` is the number of shared
     orders over the number expected if both products were bought independently.
     """
-    baskets = clean_lines(raw).select("order_id", "product_id").dropna().distinct()
-    first, second = (baskets.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
+    bought = baskets(raw)
+    first, second = (bought.withColumnRenamed("product_id", name) for name in ("product_a", "product_b"))
     pairs = (
         first.join(second, "order_id").where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     )
-    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    sold = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    total = bought.agg(F.count_distinct("order_id")).scalar()
     return (
         pairs.join(sold.toDF("product_a", "_a"), "product_a").join(sold.toDF("product_b", "_b"), "product_b")
         .select("product_a", "product_b", "orders",

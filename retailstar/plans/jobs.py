@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailstar.operators import accounts, analysis, approx, audits, cleaning, dashboard, drivers, history, star
+from retailstar.operators import accounts, analysis, approx, audits, bundles, cleaning, dashboard, drivers, history, star
 from retailstar.plans import dashboard_totals, etl, repair
 from retailstar.operators.keys import insert_if_absent
 from retailstar.schema import LINE_ID, TEXT_FIELDS
@@ -308,6 +308,11 @@ def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
     return analysis.products_bought_together(order_lines(spark, tables))
 
 
+def product_sets_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Sets of three or more products that share at least three orders."""
+    return bundles.product_sets(analysis.baskets(order_lines(spark, tables)))
+
+
 # ---------------------------------------------------------------- dashboard
 
 
