@@ -1,8 +1,8 @@
 """Continuous loading of drop files with Structured Streaming.
 
-Drop files land in a folder as Parquet, one file per drop, each line carrying
+Drop files land in a folder as Parquet, one or several drops in a file, each line carrying
 its ``src_file`` and ``received_at``.  The file source picks them up oldest first, a bounded number
-per micro-batch, and records its progress in the checkpoint folder.
+of bytes per micro-batch, and records its progress in the checkpoint folder.
 
 * :func:`start_warehouse_ingest` cleans each micro-batch and loads it into
   the warehouse with the insert-if-absent rules of a daily refresh, first
@@ -16,7 +16,6 @@ per micro-batch, and records its progress in the checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,37 +33,38 @@ LANDED_SCHEMA = ", ".join(
 )
 # Source order of streamed lines.
 ARRIVAL_ORDER = ["received_at", "src_file", "line_no"]
+# Size of the files in a micro-batch.  Each one costs some dozen Spark jobs, so many small files share one.
+BATCH_BYTES = 1 << 30
 REASONS = cleaning.REJECTION_REASONS + ["clean"]
 
 
-def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int = 1000) -> DataFrame:
-    """Stream of raw lines from drop files landing under ``landing``, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw lines from drop files landing under ``landing``, oldest files first.
+
+    A micro-batch takes files of ``BATCH_BYTES`` in all, or ``files_per_batch`` files if given.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(LANDED_SCHEMA).option(*limit).parquet(landing)
 
 
 def load_micro_batch(wh: Warehouse, report_dir: str | None = None):
-    """``foreachBatch`` function: report, clean and load one micro-batch into ``wh``."""
+    """``foreachBatch`` function: report, clean and load one micro-batch into ``wh``.
+
+    The reports and each dimension read just their own columns of the landed files.
+    """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if report_dir:
-                write_reports(cleaning.typed_lines(batch), f"{report_dir}/batch={epoch_id}")
-            lines = cleaning.clean_lines(batch, keep=("received_at",))
-            load_batch(wh, lines, order_by=ARRIVAL_ORDER)
-        finally:
-            batch.unpersist()
+        if report_dir:
+            write_reports(cleaning.typed_lines(batch), f"{report_dir}/batch={epoch_id}")
+        lines = cleaning.clean_lines(batch, keep=("received_at",))
+        load_batch(wh, lines, order_by=ARRIVAL_ORDER, cache_lines=False)
 
     return run
 
 
 def start_warehouse_ingest(
     spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
-    report_dir: str | None = None, files_per_batch: int = 1000, available_now: bool = True,
+    report_dir: str | None = None, files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start loading landed drop files into ``wh``; with ``available_now`` it stops when caught up.
 
@@ -89,7 +89,7 @@ def reason_rows(raw: DataFrame) -> DataFrame:
 
 def start_rejection_counts(
     spark: SparkSession, landing: str, table: str, checkpoint: str,
-    files_per_batch: int = 1000, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the running count of lines per reason; the current counts are rewritten to ``table``."""
     spark.createDataFrame([], "reason string, lines bigint").write.mode("ignore").parquet(table)

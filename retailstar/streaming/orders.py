@@ -40,7 +40,7 @@ def order_runs(raw: DataFrame, pause: str = PAUSE) -> DataFrame:
 
 
 def start_completed_orders(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int = 1000, available_now: bool = True,
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start writing completed orders of landed drop files to the Parquet folder ``table``; each is written once."""
     runs = order_runs(read_landed_lines(spark, landing, files_per_batch))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +78,15 @@ def test_replayed_micro_batch_adds_nothing(spark, raw):
     once = rows_of(wh)
     load(batch, 0)
     assert rows_of(wh) == once
+
+
+def test_many_small_files_share_a_micro_batch(spark, tmp_path):
+    """Made-up lines, one in each of 1,200 files."""
+    line = pa.table({c: pa.array([1 if c == "line_no" else dt.datetime(2021, 1, 1) if c == "received_at" else "x"]) for c in ingest.LANDED_COLUMNS})
+    (tmp_path / "landing").mkdir()
+    for i in range(1200):
+        pq.write_table(line, tmp_path / "landing" / f"{i:04d}.parquet")
+    query = ingest.start_rejection_counts(spark, str(tmp_path / "landing"), str(tmp_path / "counts"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [1200]
+    assert {r.reason: r.lines for r in ingest.current_rejection_counts(spark, str(tmp_path / "counts")).collect()}["clean"] == 0
