@@ -20,7 +20,8 @@ def current_lines(clean: DataFrame) -> DataFrame:
     A line read twice (same file and line number) stays once.  Lines of one order and product stay only
     from the last file that holds any of them; lines missing either id all stay.
     """
-    lines = clean.dropDuplicates(["src_file", "line_no"])
+    # Shuffled before copies are looked for, so that a task holds one part of the shuffle and not a whole file split.
+    lines = clean.repartition("src_file", "line_no").dropDuplicates(["src_file", "line_no"])
     # Lines without an id are each a group of their own, so that they do not meet in one task.
     alone = F.when(F.col("order_id").isNull() | F.col("product_id").isNull(),
                    F.concat_ws(":", "src_file", "line_no"))

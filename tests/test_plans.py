@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from expected_tables import data_dir
+from retailstar.operators.analysis import current_lines
+from retailstar.operators.cleaning import clean_lines
 from retailstar.plans import jobs
 
 LIGHT_JOBS = [
@@ -56,3 +58,10 @@ def test_fact_is_aggregated_before_the_dimension_join(spark):
 def test_raw_lines_are_not_shuffled_to_be_cleaned(spark):
     text = plan_text(jobs.normalize_missing_tokens(spark, data_dir("sf0.001")))
     assert "RoundRobinPartitioning" not in text and "Exchange" not in text
+
+
+def test_copies_are_looked_for_after_the_shuffle(spark):
+    """So that no task sorts a whole file split of lines."""
+    text = plan_text(current_lines(clean_lines(jobs.order_lines(spark, data_dir("sf0.001")))))
+    scan_side = text[text.rindex("Exchange hashpartitioning(src_file"):]
+    assert "Aggregate" not in scan_side
