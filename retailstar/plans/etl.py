@@ -41,6 +41,8 @@ def _append_new_rows(
 ) -> tuple[str, int, int, int]:
     """Insert-if-absent append of one table's batch rows; returns (table, before, added, after)."""
     if wh.exists(name):
+        if name in DIMENSIONS:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # found among all lines, and read several times
         before = wh.count(name)
         new = insert_if_absent(rows, wh.table(name), [primary_key(name)])
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
@@ -49,6 +51,8 @@ def _append_new_rows(
             if added:
                 wh.append(name, new)
         finally:
+            if name in DIMENSIONS:
+                rows.unpersist()
             new.unpersist()
     else:
         wh.append(name, rows)
@@ -303,5 +307,5 @@ def daily_load_replay(raw: DataFrame) -> DataFrame:
 
 def refreshed_dashboard(spark: SparkSession, raw: DataFrame, wh: Warehouse) -> DataFrame:
     """Refresh the warehouse with ``raw`` lines, then return the ten dashboard series over it."""
-    load_batch(wh, cleaning.clean_lines(raw))
+    load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
     return dashboard_series(wh.tables())
