@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import warehouse_text, weekday_name
 from retailstar.operators.keys import distinct_rows, first_per_key
-from retailstar.schema import LINE_ID, WAREHOUSE_SCHEMAS
+from retailstar.schema import FACTS, LINE_ID, WAREHOUSE_SCHEMAS
 
 # Default source order of clean lines: file name, then line number.
 SOURCE_ORDER: list[str] = list(LINE_ID)
@@ -90,6 +90,12 @@ def dim_shipmode(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return modes.select(F.col("ship_mode").alias("ship_mode_id"), "ship_mode", *keep)
 
 
+def fact_lines(lines: DataFrame, order_by: Sequence[str | Column] = SOURCE_ORDER) -> DataFrame:
+    """The columns of clean lines that the facts store, and those that give the source order."""
+    stored = {"order_id", *[c for t in FACTS for c in WAREHOUSE_SCHEMAS[t].fieldNames()], *[c for c in order_by if isinstance(c, str)]}
+    return lines.select(*[c for c in lines.columns if c in stored])
+
+
 def first_lines(lines: DataFrame, order_by: Sequence[str | Column] = SOURCE_ORDER) -> DataFrame:
     """The first clean line of each order (order id as warehouse text), whole.
 

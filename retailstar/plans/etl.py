@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from retailstar.operators import audits, cleaning
 from retailstar.operators.dashboard import dashboard_series
 from retailstar.operators.keys import insert_if_absent
-from retailstar.operators.star import SOURCE_ORDER, first_lines, star_tables
+from retailstar.operators.star import SOURCE_ORDER, fact_lines, first_lines, star_tables
 from retailstar.schema import DIMENSIONS, FACTS, TABLES, primary_key
 from retailstar.sources.csv import (
     SOURCE_ENCODING,
@@ -73,7 +73,8 @@ def load_batch(
     order.  The clean lines feed all eight tables and the first line of each
     order feeds the three facts, so both are materialized once and kept
     (memory, spilling to disk) for the duration of the load; a lost block is
-    recomputed from the source.  The dimension appends then run as concurrent
+    recomputed from the source.  Of the first lines only the columns that the
+    facts store are shuffled and kept.  The dimension appends then run as concurrent
     Spark jobs, and only when all of them have committed do the fact appends
     run, so a fact row is never visible before its dimension rows.  A table
     that does not exist yet is created by its first append, with no anti join
@@ -86,7 +87,7 @@ def load_batch(
     """
     if cache_lines:
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
-    first = first_lines(lines, order_by).persist(StorageLevel.MEMORY_AND_DISK)
+    first = first_lines(fact_lines(lines, order_by), order_by).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first.count()  # fills both caches before the tables are written at the same time
         batch = star_tables(lines, first, order_by)

@@ -99,3 +99,21 @@ def test_uncached_load_equals_cached(spark, raw, built):
     assert rows_of(wh) == rows_of(built)
     stats = etl.load_batch(wh, cleaning.clean_lines(raw), cache_lines=False)
     assert all(added == 0 for _, _, added, _ in stats)
+
+
+def test_facts_shuffle_only_what_they_store(spark, raw, built, monkeypatch):
+    from retailstar.operators import cleaning, star
+
+    shuffled = []
+
+    def first_lines(lines, order_by):
+        shuffled.extend(lines.columns)
+        return star.first_lines(lines, order_by)
+
+    monkeypatch.setattr(etl, "first_lines", first_lines)
+    wh = Warehouse(spark, os.path.join(tempfile.mkdtemp(prefix="narrow-"), "warehouse"))
+    etl.load_batch(wh, cleaning.clean_lines(raw))
+    assert sorted(shuffled) == sorted([
+        "src_file", "line_no", "order_id", "customer_id", "product_id", "region_id", "ship_mode_id",
+        "order_date", "ship_date", "sales", "quantity", "discount", "profit"])
+    assert rows_of(wh) == rows_of(built)
