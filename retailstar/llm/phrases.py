@@ -1,15 +1,16 @@
 """Phrases whose words belong together, found level by level with sorted occurrence relations (SETM).
 
 The relation of a level lists every place where a phrase of that length stands that may be frequent, in text order.
-It is stored in rows of a few million bytes of text: the number of the phrase at each place, and whether the place
-directly follows the one before in the same piece of text.  The next level
+It is stored in rows of a few million bytes of text: the different phrases with their counts, the number of the phrase
+at each place, and whether the place directly follows the one before in the same piece of text.  The next level
 
 1. keeps the places of frequent phrases (a semi-join: by a broadcast table while it is small, else by the phrases of each row),
 2. merges each place with the one that directly follows it: two phrases that overlap in all but one word,
-3. counts the longer phrases, first within each row and then by Spark.
+3. counts the longer phrases, first within each row and then over all rows.
 
-A phrase is known by the phrases without its last and without its first word, so nothing is hashed.  Counts are
-summed before they are shuffled, so a word or phrase that fills a third of the table is one line for each row.
+A phrase is known by the phrases without its last and without its first word, so hashes never stand for phrases.  Counts
+are summed before they are shuffled, so a word or phrase that fills a third of the table is one line for each row.  Most
+pairs of words are rare, and there are many: their counts are shuffled as compressed arrays, one for each row and part.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailstar.llm.text import Words, blocks, lower_ascii, utf8
+from retailstar.llm.text import Words, blocks, lower_ascii, mix, utf8
 from retailstar.sources.warehouse import run_folder
 
 LONGEST, LEAST, BEST = 5, 100, 2000
@@ -29,6 +30,8 @@ BLOCK = 1 << 23
 """Text bytes in a row of the relations; a longer text is a row of its own."""
 BROADCAST = 1 << 26
 """Bytes of frequent phrases that are broadcast at most; larger tables are joined."""
+PART = 1 << 20
+"""Counts of longer phrases that are summed at once, on average."""
 UNKNOWN = "und"
 
 _BREAKS = np.zeros(256, dtype=bool)
@@ -36,19 +39,36 @@ _BREAKS[[*b".,;:!?\n\x0b\x0c\r"]] = True
 _IN_WORD = ~_BREAKS
 _IN_WORD[[32, 9]] = False
 _LOWER = lower_ascii(np.arange(256, dtype=np.uint8))
-_PLACES = "block long, code int, n long, follows binary, codes binary, pairs binary, words array<string>"
-_WORDS = pa.list_(pa.string())
+_PLACES = "block long, phrases long, follows binary, codes binary, counts binary, words array<string>, totals map<string, long>"
 
 
-def _level(block: int, codes: np.ndarray, follows: np.ndarray, count: np.ndarray, pairs: np.ndarray | None = None, words: pa.Array | None = None, **names: pa.Array) -> list[pa.RecordBatch]:
-    """The rows of one block: a line for each phrase in it, then one with all its places."""
-    n = len(count)
-    lines = [pa.array(np.full(n, block)), pa.array(np.arange(n, dtype=np.int32)), pa.array(count), *[pa.nulls(n, pa.binary())] * 3, pa.nulls(n, _WORDS), *names.values()]
-    places = [pa.array([block]), pa.nulls(1, pa.int32()), pa.nulls(1, pa.int64()), *(pa.array([x], pa.binary()) for x in (
-        np.packbits(follows).tobytes(), codes.astype("<i4").tobytes(), None if pairs is None else pairs.tobytes())),
-              pa.nulls(1, _WORDS) if words is None else pa.ListArray.from_arrays([0, len(words)], words)]
-    columns = ["block", "code", "n", "follows", "codes", "pairs", "words", *names]
-    return [pa.RecordBatch.from_arrays(lines, names=columns), pa.RecordBatch.from_arrays([*places, *(pa.nulls(1, a.type) for a in names.values())], names=columns)]
+def _packed(numbers: np.ndarray) -> bytes:
+    """The first byte of every number, then the second ones and so on, which compresses well."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _level(block: int, codes: np.ndarray, follows: np.ndarray, counts: np.ndarray, words: pa.Array | None = None, totals: pa.Array | None = None) -> pa.RecordBatch:
+    """The row of one block; ``counts`` holds the count of each phrase and, from the second level on, its head and its tail."""
+    return pa.RecordBatch.from_arrays([
+        pa.array([block]), pa.array([counts.shape[1]]), *(pa.array([x], pa.binary()) for x in (np.packbits(follows).tobytes(), _packed(codes.astype(np.int32)), _packed(counts))),
+        pa.nulls(1, pa.list_(pa.string())) if words is None else pa.ListArray.from_arrays([0, len(words)], words),
+        pa.nulls(1, pa.map_(pa.string(), pa.int64())) if totals is None else totals,
+    ], names=["block", "phrases", "follows", "codes", "counts", "words", "totals"])
+
+
+def _rows(batches):
+    for rows in batches:
+        for i in range(len(rows)):
+            yield rows.slice(i, 1)
+
+
+def _counts(row: pa.RecordBatch) -> np.ndarray:
+    """The counts, heads and tails of a row of longer phrases."""
+    return _unpacked(row["counts"][0].as_py(), np.int64).reshape(3, -1)
 
 
 def _name(word: pa.Array, lang: pa.Array) -> pa.Array:
@@ -71,15 +91,17 @@ def _words(batches):
         both = langs.indices.to_numpy()[words.text].astype(np.int64) * kinds + spelled.indices.to_numpy()
         different, codes, count = np.unique(both, return_inverse=True, return_counts=True)
         lang, word = langs.dictionary.take(pa.array(different // kinds)), spelled.dictionary.take(pa.array(different % kinds)).cast(pa.string())
-        yield from _level(block, codes, np.diff(place, prepend=-1) == 1, count, words=_name(word, lang), lang=lang, word=word)
+        total = np.bincount(different // kinds, count, len(langs.dictionary)).astype(np.int64)
+        totals = pa.MapArray.from_arrays([0, len(total)], langs.dictionary, pa.array(total))
+        yield _level(block, codes, np.diff(place, prepend=-1) == 1, count[None], _name(word, lang), totals)
         block += 1
 
 
 class FrequentWords:
     """Ids of frequent words by word and language."""
 
-    def __init__(self, lang: pa.Array, word: pa.Array, id: pa.Array):
-        self.names, self.id = _name(word, lang), id.to_numpy()
+    def __init__(self, name: pa.Array, id: pa.Array):
+        self.names, self.id = name, id.to_numpy()
 
     def find(self, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Which words of a row are frequent, and their ids."""
@@ -100,7 +122,7 @@ class FrequentPhrases:
 
     def find(self, row: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Which phrases of a row are frequent, and their ids."""
-        head, tail = np.frombuffer(row["pairs"][0].as_py(), np.int64).reshape(2, -1)
+        _, head, tail = _counts(row)
         if not len(self.id):
             return np.empty(0, np.int64), self.id
         at = [np.minimum(np.searchsorted(known, x), len(known) - 1) for known, x in ((self.heads, head), (self.tails, tail))]
@@ -114,22 +136,68 @@ def _longer(shared=None):
     """The next level of each row, from its places and the frequent phrases among them: broadcast, or listed in the row."""
 
     def run(batches):
-        for rows in batches:
-            for i in range(len(rows)):
-                if shared:
-                    code, id = shared.value.find(rows.slice(i, 1))
-                else:
-                    frequent = rows["frequent"].slice(i, 1).flatten()
-                    code, id = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
-                codes = np.frombuffer(rows["codes"][i].as_py(), "<i4")
-                follows = np.unpackbits(np.frombuffer(rows["follows"][i].as_py(), np.uint8), count=len(codes)).astype(bool)
-                known = np.full(codes.max(initial=0) + 1, -1)
-                known[code] = np.arange(len(code))
-                known = known[codes]
-                second = np.flatnonzero((known[1:] >= 0) & (known[:-1] >= 0) & follows[1:]) + 1
-                pairs, codes, count = np.unique(known[second - 1] * len(id) + known[second], return_inverse=True, return_counts=True)
-                pairs = id[np.stack(np.divmod(pairs, max(len(id), 1)))]
-                yield from _level(rows["block"][i].as_py(), codes, np.diff(second, prepend=-1) == 1, count, pairs, head=pa.array(pairs[0]), tail=pa.array(pairs[1]))
+        for row in _rows(batches):
+            if shared:
+                code, id = shared.value.find(row)
+            else:
+                frequent = row["frequent"].flatten()
+                code, id = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
+            codes = _unpacked(row["codes"][0].as_py(), np.int32)
+            follows = np.unpackbits(np.frombuffer(row["follows"][0].as_py(), np.uint8), count=len(codes)).astype(bool)
+            known = np.full(codes.max(initial=0) + 1, -1)
+            known[code] = np.arange(len(code))
+            known = known[codes]
+            second = np.flatnonzero((known[1:] >= 0) & (known[:-1] >= 0) & follows[1:]) + 1
+            pairs, codes, count = np.unique(known[second - 1] * len(id) + known[second], return_inverse=True, return_counts=True)
+            head, tail = np.divmod(pairs, max(len(id), 1))
+            yield _level(row["block"][0].as_py(), codes, np.diff(second, prepend=-1) == 1, np.stack([count, id[head], id[tail]]))
+
+    return run
+
+
+def _word_lines(batches):
+    """The number, name and count of each word of each row."""
+    for row in _rows(batches):
+        count = _unpacked(row["counts"][0].as_py(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(count), row["block"][0].as_py())), pa.array(np.arange(len(count), dtype=np.int32)), row["words"].flatten(), pa.array(count)], names=["block", "code", "name", "n"])
+
+
+def _lines(batches):
+    """The number, head and tail of each longer phrase of each row."""
+    for row in _rows(batches):
+        _, head, tail = _counts(row)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(head), row["block"][0].as_py())), pa.array(np.arange(len(head), dtype=np.int32)), pa.array(head), pa.array(tail)], names=["block", "code", "head", "tail"])
+
+
+def _dealt(parts: int):
+    """The counts of each row in up to ``parts`` compressed arrays; all counts of a phrase go to the same part."""
+
+    def run(batches):
+        for row in _rows(batches):
+            counts = _counts(row)
+            _, head, tail = counts.astype(np.uint64)
+            part = (mix(mix(head) + tail) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            size = np.bincount(part, minlength=parts)
+            used = np.flatnonzero(size)
+            arrays = np.split(counts[:, order], np.cumsum(size[used])[:-1], axis=1) if len(used) else []
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(size[used]), pa.array([pa.compress(_packed(x), "zstd", asbytes=True) for x in arrays], pa.binary())], names=["part", "size", "counts"])
+
+    return run
+
+
+def _summed(least: int):
+    """The phrases of one part that occur ``least`` times in all."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        arrays = zip(rows["size"].to_pylist(), rows["counts"].to_pylist())
+        count, head, tail = np.concatenate([_unpacked(pa.decompress(x, 24 * n, "zstd", asbytes=True), np.int64).reshape(3, n) for n, x in arrays], axis=1)
+        order = np.lexsort((tail, head))
+        head, tail = head[order], tail[order]
+        first = np.flatnonzero(np.append(True, (np.diff(head) != 0) | (np.diff(tail) != 0)))
+        total = np.add.reduceat(count[order], first)
+        first, total = first[total >= least], total[total >= least]
+        return pa.table({"head": head[first], "tail": tail[first], "a": total})
 
     return run
 
@@ -154,15 +222,20 @@ def collocations(
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(text).alias("_text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN)).alias("_lang"))
-    level, key = stored(texts.mapInArrow(_words, f"{_PLACES}, lang string, word string"), "places1"), ["lang", "word"]
-    total = level.filter("code is not null").groupBy("lang").agg(F.sum("n").alias("total"))
+    level, key = stored(texts.mapInArrow(_words, _PLACES), "places1"), ["name"]
+    total = level.select(F.explode("totals").alias("lang", "n")).groupBy("lang").agg(F.sum("n").alias("total"))
     levels = []
     for length in range(1, longest + 1):
-        lines = level.filter("code is not null")
-        counts = lines.groupBy(*key).agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
         if length == 1:
-            found = counts.select("lang", "word", F.col("word").alias("phrase"), F.col("word").alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
+            lines = level.mapInArrow(_word_lines, "block long, code int, name string, n long")
+            counts = lines.groupBy("name").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
+            word = F.substring_index("name", "\t", 1)
+            found = counts.select("name", F.expr("substring(name, instr(name, '\t') + 1)").alias("lang"), word.alias("phrase"), word.alias("last"), "a", F.array("a").alias("heads"), F.array("a").alias("tails"))
         else:
+            lines = level.mapInArrow(_lines, "block long, code int, head long, tail long")
+            parts = 1 + (level.agg(F.sum("phrases")).first()[0] or 0) // PART
+            dealt = level.select("counts").mapInArrow(_dealt(parts), "part long, size long, counts binary")
+            counts = dealt.groupBy("part").applyInArrow(_summed(least), "head long, tail long, a long")
             heads = levels[-1].select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
             tails = levels[-1].select(F.col("id").alias("tail"), "last", "tails")
             found = counts.join(heads, "head").join(tails, "tail").select(
@@ -170,8 +243,8 @@ def collocations(
                 F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"))
         levels.append(stored(found.withColumn("id", F.monotonically_increasing_id()), f"frequent{length}"))
         if length < longest:
-            places, shared, frequent = level.filter("code is null").select("block", "follows", "codes", "pairs", "words"), None, levels[-1].select(*key, "id")
-            size = F.lit(24) if length > 1 else F.octet_length("word") + F.octet_length("lang") + 24
+            places, shared, frequent = level.drop("totals"), None, levels[-1].select(*key, "id")
+            size = F.lit(24) if length > 1 else F.octet_length("name") + 24
             if frequent.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] <= BROADCAST:
                 table = frequent.toArrow().combine_chunks()
                 columns = [c.combine_chunks() for c in table.columns]
@@ -179,7 +252,7 @@ def collocations(
             else:
                 here = lines.join(frequent, key).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
                 places = places.join(here, "block")
-            level, key = stored(places.mapInArrow(_longer(shared), f"{_PLACES}, head long, tail long"), f"places{length + 1}"), ["head", "tail"]
+            level, key = stored(places.mapInArrow(_longer(shared), _PLACES), f"places{length + 1}"), ["head", "tail"]
 
     phrases = []
     for length, found in enumerate(levels[1:], 2):

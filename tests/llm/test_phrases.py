@@ -43,3 +43,13 @@ def test_equals_exhaustive_counts(spark, monkeypatch, block, broadcast):
     for longest, least, best in ((5, 4, 2000), (3, 10, 7), (2, 1, 5)):
         assert sorted(map(tuple, collocations(table, longest=longest, least=least, best=best).collect())) == exhaustive(docs, longest, least, best)
     assert collocations(table.limit(0)).count() == 0
+
+
+def test_phrases_are_stored_once(spark, monkeypatch, tmp_path):
+    """A relation has a row for each block of text, not one for each phrase too; counts are summed in several parts."""
+    monkeypatch.setattr(phrases, "run_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(phrases, "PART", 10)
+    docs = [("one two three four five six. " * 9, "en"), ("two three, five six one two", "de")] * 8
+    table = spark.createDataFrame(docs, "text string, lang string").coalesce(1)
+    assert sorted(map(tuple, collocations(table, least=3).collect())) == exhaustive(docs, 5, 3, 2000)
+    assert [spark.read.parquet(f"{tmp_path}/places{k}").count() for k in range(1, 6)] == [1] * 5
