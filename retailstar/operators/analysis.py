@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import warehouse_text
 from retailstar.operators.cleaning import clean_lines
-from retailstar.sources.warehouse import scratch_root
+from retailstar.sources.warehouse import keep_rows, scratch_root
 
 # Value ranges in which customers are ranked side by side, and the score scale.
 RANK_RANGES = 200
@@ -98,8 +98,7 @@ def customer_value_scores(fact_customer_behavior: DataFrame) -> DataFrame:
 
 def baskets(raw: DataFrame) -> DataFrame:
     """The different products (``product_id``) of each ``order_id`` over all its clean lines, stored once."""
-    scratch_root(raw.sparkSession)
-    return clean_lines(raw).select("order_id", "product_id").dropna().distinct().checkpoint()
+    return keep_rows(clean_lines(raw).select("order_id", "product_id").dropna().distinct(), "baskets")
 
 
 def products_bought_together(raw: DataFrame) -> DataFrame:

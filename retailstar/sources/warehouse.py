@@ -45,6 +45,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{scratch_root(spark)}/retailstar/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_rows(rows: DataFrame, job: str) -> DataFrame:
+    """Store ``rows`` by column in a new run folder, so that they are computed once, and read them back."""
+    folder = run_folder(rows.sparkSession, job)
+    rows.write.option("compression", "zstd").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def read_table(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """Scan a stored Parquet table; with ``name``, cast it to that warehouse table's schema."""
     df = spark.read.parquet(path)

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from retailstar.operators import bundles
 from retailstar.operators.bundles import product_sets
+from retailstar.sources.warehouse import keep_rows
 
 
 def exhaustive(baskets):
@@ -42,3 +44,25 @@ def test_large_sets_and_no_sets(spark):
     large = frozenset(f"p{i:02d}" for i in range(40))
     assert found(spark, [large] * 3 + [frozenset("ab")] * 9) == [(sorted(large), 3)]
     assert found(spark, [large] * 2) == found(spark, []) == []
+
+
+def test_baskets_that_no_set_can_grow_in_are_dropped(spark, monkeypatch):
+    """Where no two products share enough baskets, nothing is left after the first round."""
+    kept = []
+
+    def keep(rows, job):
+        kept.append((job, keep_rows(rows, job)))
+        return kept[-1][1]
+
+    monkeypatch.setattr(bundles, "keep_rows", keep)
+    baskets = [frozenset([f"a{i}", f"b{j}", f"c{(i + j) % 9}"]) for i in range(9) for j in range(9)] + [frozenset("xyz")] * 3
+    assert found(spark, baskets) == [(["x", "y", "z"], 3)]
+    assert [rows.count() for job, rows in kept if job == "baskets"] == [84, 0]
+
+
+@pytest.mark.parametrize("cut_to", [0, 2])
+def test_sets_do_not_depend_on_cutting_baskets(spark, monkeypatch, cut_to):
+    monkeypatch.setattr(bundles, "CUT_TO", cut_to)
+    rng = random.Random(3)
+    baskets = [frozenset(rng.sample("abcdefgh", rng.randint(3, 6))) for _ in range(20)]
+    assert found(spark, baskets) == exhaustive(baskets)
