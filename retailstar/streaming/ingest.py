@@ -16,9 +16,12 @@ of bytes per micro-batch, and records its progress in the checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from retailstar.operators import audits, cleaning
 from retailstar.plans.etl import load_batch, write_reports
@@ -35,9 +38,30 @@ LANDED_SCHEMA = ", ".join(
 ARRIVAL_ORDER = ["received_at", "src_file", "line_no"]
 # Size of the files in a micro-batch.  Each one costs some dozen Spark jobs, so many small files share one.
 BATCH_BYTES = 1 << 30
+# Partitions of a stream's state.  Every state task reports on all of them, so the reports grow with the square of this.
+STATE_PARTITIONS = 64
 REASONS = cleaning.REJECTION_REASONS + ["clean"]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Run a block with another value of a session setting."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def start_stateful(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    """Start a stream that keeps state, in at most ``STATE_PARTITIONS`` partitions."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    key = "spark.sql.shuffle.partitions"
+    with setting(spark, key, str(min(int(spark.conf.get(key)), STATE_PARTITIONS))):
+        return writer.start()  # a stream keeps the settings it was started with
+
+
 def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of raw lines from drop files landing under ``landing``, oldest files first.
 
@@ -103,9 +127,7 @@ def start_rejection_counts(
         counts.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute")
-    return writer.start()
+    return start_stateful(spark, writer, available_now)
 
 
 def current_rejection_counts(spark: SparkSession, table: str) -> DataFrame:

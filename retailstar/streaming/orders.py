@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from retailstar.operators.cleaning import REQUIRED, typed_lines
 from retailstar.schema import TOTAL
-from retailstar.streaming.ingest import read_landed_lines
+from retailstar.streaming.ingest import read_landed_lines, start_stateful
 
 PAUSE = "720 hours"
 COMPLETED_SCHEMA = "order_id string, first_file string, last_file string, lines bigint, quantity bigint, sales decimal(28,4)"
@@ -45,7 +45,7 @@ def start_completed_orders(
     """Start writing completed orders of landed drop files to the Parquet folder ``table``; each is written once."""
     runs = order_runs(read_landed_lines(spark, landing, files_per_batch))
     writer = runs.writeStream.outputMode("append").format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    return start_stateful(spark, writer, available_now)
 
 
 def completed_orders(spark: SparkSession, table: str) -> DataFrame:

@@ -90,3 +90,12 @@ def test_many_small_files_share_a_micro_batch(spark, tmp_path):
     query.awaitTermination()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [1200]
     assert {r.reason: r.lines for r in ingest.current_rejection_counts(spark, str(tmp_path / "counts")).collect()}["clean"] == 0
+
+
+def test_state_has_few_partitions(spark, raw, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "STATE_PARTITIONS", 3)
+    landing, checkpoint, before = str(tmp_path / "landing"), tmp_path / "checkpoint", spark.conf.get("spark.sql.shuffle.partitions")
+    land(spark, raw, landing, [raw.first().src_file], 1_600_000_000)
+    ingest.start_rejection_counts(spark, landing, str(tmp_path / "counts"), str(checkpoint)).awaitTermination()
+    assert sorted(p.name for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
