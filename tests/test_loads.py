@@ -12,6 +12,7 @@ from expected_tables import data_dir
 from retailstar.operators import audits, dashboard
 from retailstar.plans import etl, jobs
 from retailstar.schema import TABLES
+from retailstar.sources import csv
 from retailstar.sources.warehouse import Warehouse
 
 
@@ -117,3 +118,23 @@ def test_facts_shuffle_only_what_they_store(spark, raw, built, monkeypatch):
         "src_file", "line_no", "order_id", "customer_id", "product_id", "region_id", "ship_mode_id",
         "order_date", "ship_date", "sales", "quantity", "discount", "profit"])
     assert rows_of(wh) == rows_of(built)
+
+
+def test_daily_run_parses_each_staged_copy_once(spark, raw, tmp_path, monkeypatch):
+    parsed, read = spark.sparkContext.accumulator(0), csv.read_text_csv
+
+    def counted(*args):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        rows = read(*args)
+        return rows.mapInArrow(count, rows.schema)
+
+    for module in (csv, etl):
+        monkeypatch.setattr(module, "read_text_csv", counted, raising=False)
+    few = raw.limit(200).cache()
+    got = {r.metric: r.value for r in etl.daily_etl_run(spark, few, Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "stage")).collect()}
+    assert got["lines_read"] == 200 and 0 < got["clean_lines"] < 200
+    assert parsed.value == got["lines_read"] + got["clean_lines"]
