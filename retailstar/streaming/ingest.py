@@ -74,14 +74,16 @@ def read_landed_lines(spark: SparkSession, landing: str, files_per_batch: int |
 def load_micro_batch(wh: Warehouse, report_dir: str | None = None):
     """``foreachBatch`` function: report, clean and load one micro-batch into ``wh``.
 
-    The reports and each dimension read just their own columns of the landed files.
+    The reports and each dimension read just their own columns of the landed files.  Streams turn adaptive
+    execution off; a load keeps no state and needs it, or each of its shuffles runs all partitions, however small.
     """
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        if report_dir:
-            write_reports(cleaning.typed_lines(batch), f"{report_dir}/batch={epoch_id}")
-        lines = cleaning.clean_lines(batch, keep=("received_at",))
-        load_batch(wh, lines, order_by=ARRIVAL_ORDER, cache_lines=False)
+        with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            if report_dir:
+                write_reports(cleaning.typed_lines(batch), f"{report_dir}/batch={epoch_id}")
+            lines = cleaning.clean_lines(batch, keep=("received_at",))
+            load_batch(Warehouse(batch.sparkSession, wh.root), lines, order_by=ARRIVAL_ORDER, cache_lines=False)
 
     return run
 

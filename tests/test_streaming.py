@@ -99,3 +99,21 @@ def test_state_has_few_partitions(spark, raw, tmp_path, monkeypatch):
     ingest.start_rejection_counts(spark, landing, str(tmp_path / "counts"), str(checkpoint)).awaitTermination()
     assert sorted(p.name for p in (checkpoint / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_small_loads_are_stored_in_few_files(spark, raw, tmp_path, monkeypatch):
+    """However many shuffle partitions there are, the tables of a small micro-batch take no task for each."""
+    files, keep = {}, etl.keep_rows
+
+    def kept(rows, job):
+        stored = keep(rows, job)
+        files[job] = max(files.get(job, 0), len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(etl, "keep_rows", kept)
+    landing, wh = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
+    wh.create()
+    land(spark, raw, landing, [r.src_file for r in raw.select("src_file").distinct().orderBy("src_file").limit(4).collect()], 1_600_000_000)
+    ingest.start_warehouse_ingest(spark, landing, wh, str(tmp_path / "checkpoint")).awaitTermination()
+    assert wh.count("fact_sales") > 0
+    assert files == {"first_lines": 1, "batch_rows": 1, "new_rows": 1}
