@@ -43,12 +43,17 @@ _PLACES = "block long, phrases long, follows binary, codes binary, counts binary
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """The first byte of every number, then the second ones and so on, which compresses well."""
-    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """How many bytes the numbers have, then compressed the first byte of every number, the second ones and so on.
+
+    Compressed here, since Spark and Arrow hold several copies of a row at once while they pass it on.
+    """
+    data = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+    plain = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.frombuffer(plain, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def _level(block: int, codes: np.ndarray, follows: np.ndarray, counts: np.ndarray, words: pa.Array | None = None, totals: pa.Array | None = None) -> pa.RecordBatch:
@@ -181,7 +186,7 @@ def _dealt(parts: int):
             size = np.bincount(part, minlength=parts)
             used = np.flatnonzero(size)
             arrays = np.split(counts[:, order], np.cumsum(size[used])[:-1], axis=1) if len(used) else []
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(size[used]), pa.array([pa.compress(_packed(x), "zstd", asbytes=True) for x in arrays], pa.binary())], names=["part", "size", "counts"])
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([_packed(x) for x in arrays], pa.binary())], names=["part", "counts"])
 
     return run
 
@@ -190,8 +195,7 @@ def _summed(least: int):
     """The phrases of one part that occur ``least`` times in all."""
 
     def run(rows: pa.Table) -> pa.Table:
-        arrays = zip(rows["size"].to_pylist(), rows["counts"].to_pylist())
-        count, head, tail = np.concatenate([_unpacked(pa.decompress(x, 24 * n, "zstd", asbytes=True), np.int64).reshape(3, n) for n, x in arrays], axis=1)
+        count, head, tail = np.concatenate([_unpacked(x.as_py(), np.int64).reshape(3, -1) for x in rows["counts"]], axis=1)
         order = np.lexsort((tail, head))
         head, tail = head[order], tail[order]
         first = np.flatnonzero(np.append(True, (np.diff(head) != 0) | (np.diff(tail) != 0)))
@@ -234,7 +238,7 @@ def collocations(
         else:
             lines = level.mapInArrow(_lines, "block long, code int, head long, tail long")
             parts = 1 + (level.agg(F.sum("phrases")).first()[0] or 0) // PART
-            dealt = level.select("counts").mapInArrow(_dealt(parts), "part long, size long, counts binary")
+            dealt = level.select("counts").mapInArrow(_dealt(parts), "part long, counts binary")
             counts = dealt.groupBy("part").applyInArrow(_summed(least), "head long, tail long, a long")
             heads = levels[-1].select(F.col("id").alias("head"), "lang", F.col("phrase").alias("start"), "heads")
             tails = levels[-1].select(F.col("id").alias("tail"), "last", "tails")

@@ -53,3 +53,14 @@ def test_phrases_are_stored_once(spark, monkeypatch, tmp_path):
     table = spark.createDataFrame(docs, "text string, lang string").coalesce(1)
     assert sorted(map(tuple, collocations(table, least=3).collect())) == exhaustive(docs, 5, 3, 2000)
     assert [spark.read.parquet(f"{tmp_path}/places{k}").count() for k in range(1, 6)] == [1] * 5
+
+
+def test_stored_counts_are_compressed(spark, monkeypatch, tmp_path):
+    """Spark passes rows on compressed, so a block of text with many different phrases takes little of its memory."""
+    monkeypatch.setattr(phrases, "run_folder", lambda *_: str(tmp_path))
+    pick = random.Random(3)
+    docs = [(" ".join(str(pick.randrange(100)) for _ in range(2000)), "en") for _ in range(10)]
+    found = collocations(spark.createDataFrame(docs, "text string, lang string").coalesce(1), least=3)
+    assert sorted(map(tuple, found.collect())) == exhaustive(docs, 5, 3, 2000)
+    count, size = spark.read.parquet(f"{tmp_path}/places2").selectExpr("sum(phrases)", "sum(octet_length(counts))").first()
+    assert count > 5000 and size < 12 * count  # a count and two ids have 24 bytes
